@@ -177,3 +177,16 @@ def test_unquote_general_forms(spark):
     got = [r.v for r in df.select(lc.unquote(df.f).alias("v")).collect()]
     for c, g in zip(cases, got):
         assert g == "".join(py_fields(c.replace(",", "\u0001"))).replace("\u0001", ","), (c, g)
+
+
+def test_unquote_and_split_random_lines(spark):
+    import random
+    rnd = random.Random(11)
+    lines = ["".join(rnd.choice('ab",') for _ in range(rnd.randint(0, 14))) for _ in range(400)]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    parsed = df.select("line", lc.split_fields(df.line).alias("raw"))
+    got = parsed.select("line", parsed.raw, lc.unquote(lc.field_at(parsed.raw, 0)).alias("first")).collect()
+    for r in got:
+        fields = py_fields(r.line)
+        assert len(r.raw) == len(fields), r.line
+        assert r.first == fields[0], (r.line, r.first, fields[0])

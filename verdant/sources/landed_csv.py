@@ -32,13 +32,17 @@ from pyspark.sql import functions as F
 
 from verdant.sources.tables import TREE_COLUMNS
 
-# A comma followed by an even number of quotes up to the end of the line,
-# i.e. a comma outside quotes.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+# A comma outside quotes has an even number of quotes before it: that is an
+# even number after it when the line's quote count is even, odd when the
+# line ends inside an unterminated quote.
+_SPLIT_EVEN_LINE = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+_SPLIT_ODD_LINE = r',(?=[^"]*+"(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 # A field that is one well-formed quoted value.
 _QUOTED_FIELD = r'\A"(?:[^"]|"")*"\z'
-# Segments of a field: a quoted run (maybe unterminated) or plain text.
-_SEGMENTS = r'"(?:[^"]|"")*"?|[^"]+'
+# A doubled quote followed by an odd (resp. even) number of quotes, kept as
+# one quote; or any other quote, dropped.
+_ESCAPED_PAIR_EVEN = r'"(")(?=[^"]*+"(?:[^"]*+"[^"]*+")*+[^"]*+\z)|"'
+_ESCAPED_PAIR_ODD = r'"(")(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)|"'
 _INT_TEXT = r"\A[+-]?[0-9]+\z"
 _DECIMAL_TEXT = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 
@@ -86,21 +90,30 @@ def without_cr(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Raw fields of a line, split on commas outside double quotes."""
-    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
-        F.split(line, _SPLIT_OUTSIDE_QUOTES, -1))
+    return (F.when(F.instr(line, '"') == 0, F.split(line, ",", -1))
+            .when(quote_count(line) % 2 == 0, F.split(line, _SPLIT_EVEN_LINE, -1))
+            .otherwise(F.split(line, _SPLIT_ODD_LINE, -1)))
+
+
+def quote_count(text: Column) -> Column:
+    """Number of double-quote characters in ``text``."""
+    return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
 
 
 def unquote(raw: Column) -> Column:
-    """A raw field's value: quotes removed, a doubled quote inside quotes kept once."""
-    general = F.array_join(F.transform(
-        F.regexp_extract_all(raw, F.lit(_SEGMENTS), 0),
-        lambda s: F.when(s.startswith('"'),
-                         F.replace(F.regexp_replace(s, r'\A"|"\z', ""), F.lit('""'), F.lit('"')))
-        .otherwise(s)), "")
+    """A raw field's value: quotes removed, a doubled quote inside quotes kept once.
+
+    A quote is inside quotes when an odd number of quotes precede it. So a
+    pair ``""`` is an escaped quote exactly when the number of quotes after
+    it has the right parity (odd for a field with an even quote count, even
+    for an unterminated one); every other quote opens or closes and is
+    dropped. One ``regexp_replace`` applies that rule left to right.
+    """
     return (F.when(F.instr(raw, '"') == 0, raw)
             .when(raw.rlike(_QUOTED_FIELD),
                   F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"')))
-            .otherwise(general))
+            .when(quote_count(raw) % 2 == 0, F.regexp_replace(raw, _ESCAPED_PAIR_EVEN, "$1"))
+            .otherwise(F.regexp_replace(raw, _ESCAPED_PAIR_ODD, "$1")))
 
 
 def field_at(raw: Column, index: int) -> Column:
@@ -140,10 +153,16 @@ def annotate_lines(lines: DataFrame, kinds: list[CsvKind]) -> DataFrame:
     are kept, with a null fault.
     """
     header_kinds = [k.name for k in kinds if k.header]
-    lines = (lines.withColumn("kind", kind_of(F.col("file_name")))
-             .withColumn("_text", without_cr(F.col("line")))
-             .withColumn("is_header", F.col("kind").isin(header_kinds) & (F.col("line_no") == 1))
-             .withColumn("raw_fields", split_fields(F.col("_text"))))
+    kind = kind_of(F.col("file_name"))
+    text = without_cr(F.col("line"))
+    is_header = kind.isin(header_kinds) & (F.col("line_no") == 1)
+    # The split runs once per line inside a one-row generator; the checks
+    # below read its output columns, so the optimizer cannot re-expand the
+    # split into every predicate that filters on the fault.
+    parsed = F.inline(F.array(F.struct(kind.alias("kind"), is_header.alias("is_header"),
+                                       text.alias("_text"), split_fields(text).alias("raw_fields"))))
+    keep = [c for c in lines.columns if c not in ("kind", "is_header", "raw_fields", "fault", "_text")]
+    lines = lines.select(*keep, parsed)
     fault = None
     for k in kinds:
         expr = _fault(k, F.col("_text"), F.col("raw_fields"))
