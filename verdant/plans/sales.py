@@ -205,3 +205,18 @@ FROM (
   GROUP BY o.customer, v.vendor
 )
 """
+
+
+def vendor_quantities_from_csv_folder(spark: SparkSession, data_folder: str,
+                                      orders_file: str = "sales_orders.csv",
+                                      vendors_file: str = "product_vendor.csv") -> DataFrame:
+    """Customer-vendor totals over the order and vendor CSV files of a data folder.
+
+    Both files are read strictly by position with their fixed types (header
+    skipped); a file with a bad line fails the job.
+    """
+    from verdant.sources import landed_csv as lc
+    from verdant.sources.csv_folder import VENDORS, read_csv_strict
+    orders = read_csv_strict(spark, f"{data_folder}/{orders_file}", lc.ORDERS)
+    vendors = read_csv_strict(spark, f"{data_folder}/{vendors_file}", VENDORS)
+    return vendor_quantities(orders, vendors)

@@ -332,3 +332,26 @@ TOP_STUDENT_LINES_SQL = f"""
 SELECT subject, '(' || student || ',' || subject || ',' || {_FLOAT_TEXT.format('total_score')} || ')' AS line
 FROM ({TOP_STUDENT_PER_SUBJECT_SQL})
 """
+
+
+def student_analysis_from_csv(spark: SparkSession, data_folder: str, out: str,
+                              subject: str = "physics",
+                              file_name: str = "student_scores.csv") -> StudentAnalysis:
+    """The whole score job over ``data_folder/student_scores.csv`` (a file or folder).
+
+    The CSV is read strictly (header skipped, four fields by position, both
+    scores decimal numbers); a file with a bad line fails the job.
+    """
+    from verdant.sources import landed_csv as lc
+    from verdant.sources.csv_folder import read_csv_strict
+    rows = read_csv_strict(spark, f"{data_folder}/{file_name}", lc.SCORES)
+    totals_path = f"{out}/totals"
+    student_totals(rows).write.parquet(totals_path)
+    totals = spark.read.parquet(totals_path)
+    report = subject_report(totals, subject)
+    averages = student_averages(totals)
+    top = top_student_per_subject(totals)
+    report.select("line").where(F.col("line").isNotNull()).write.text(f"{out}/subject_report")
+    averages.write.parquet(f"{out}/averages")
+    top.write.parquet(f"{out}/top_scorers")
+    return StudentAnalysis(totals, report, averages, top, out)

@@ -137,3 +137,10 @@ WITH per_content AS (
 SELECT tree_id, CAST(SUM(n) AS BIGINT) AS rows, COUNT(*) AS versions
 FROM per_content GROUP BY tree_id HAVING SUM(n) >= 2
 """
+
+
+def tree_inventory_from_csv_folder(spark: SparkSession, path: str) -> TreeInventory:
+    """The inventory of the tree CSV files under ``path`` (14 fields, no header skip)."""
+    from verdant.sources import landed_csv as lc
+    from verdant.sources.csv_folder import read_csv_strict
+    return tree_inventory(read_csv_strict(spark, path, lc.TREES))

@@ -153,7 +153,7 @@ def annotate_lines(lines: DataFrame, kinds: list[CsvKind]) -> DataFrame:
     are kept, with a null fault.
     """
     header_kinds = [k.name for k in kinds if k.header]
-    kind = kind_of(F.col("file_name"))
+    kind = F.col("kind") if "kind" in lines.columns else kind_of(F.col("file_name"))
     text = without_cr(F.col("line"))
     is_header = kind.isin(header_kinds) & (F.col("line_no") == 1)
     # The split runs once per line inside a one-row generator; the checks
@@ -179,7 +179,9 @@ def checked_lines(csv_files: DataFrame, kinds: list[CsvKind] | None = None) -> D
     included. Header lines of kinds with a header are left out.
     """
     kinds = kinds or list(KINDS.values())
-    if len(kinds) == 1:
+    if "kind" in csv_files.columns:
+        scope = F.col("kind").isin([k.name for k in kinds])
+    elif len(kinds) == 1:
         scope = F.col("file_name").startswith(kinds[0].prefix)
     else:
         scope = kind_of(F.col("file_name")).isin([k.name for k in kinds])
