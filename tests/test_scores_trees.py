@@ -130,3 +130,18 @@ def test_tree_counts_and_listing(spark):
     empty = spark.createDataFrame([], "name string")
     assert tuple(trees.collection_count(empty).first()) == (0, " '|`'|` Tree Count: 0")
     assert {tuple(r) for r in trees.tree_resurveys(df).collect()} == {("007", 2, 1)}
+
+
+def test_ignore_case_matches_jvm_rule(spark, odd):
+    import random
+    from verdant.functions.casefold import equals_ignore_case
+    subjects = [r.subject for r in scores._scores(spark, odd).select("subject").distinct().collect()]
+    rnd = random.Random(5)
+    pool = "pPhHyYsSiIcCſıİ K"
+    subjects += ["".join(rnd.choice(pool) for _ in range(7)) for _ in range(300)]
+    df = spark.createDataFrame([(s,) for s in subjects], "subject string")
+    got = {r.subject: r.m for r in df.select("subject", equals_ignore_case("subject", "physics").alias("m")).collect()}
+    # the JVM's own case-insensitive comparison, character by character
+    same = spark.sparkContext._jvm.java.lang.String.CASE_INSENSITIVE_ORDER
+    for s in set(subjects):
+        assert got[s] == (len(s) == 7 and same.compare("physics", s) == 0), s
