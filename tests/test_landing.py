@@ -182,7 +182,8 @@ def test_unquote_general_forms(spark):
 def test_unquote_and_split_random_lines(spark):
     import random
     rnd = random.Random(11)
-    lines = ["".join(rnd.choice('ab",') for _ in range(rnd.randint(0, 14))) for _ in range(400)]
+    alphabet = 'ab",' + "\u0000"
+    lines = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 14))) for _ in range(400)]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     parsed = df.select("line", lc.split_fields(df.line).alias("raw"))
     got = parsed.select("line", parsed.raw, lc.unquote(lc.field_at(parsed.raw, 0)).alias("first")).collect()

@@ -85,13 +85,27 @@ def kind_of(file_name: Column) -> Column:
 
 def without_cr(line: Column) -> Column:
     """The line with one trailing carriage return dropped."""
-    return F.regexp_replace(line, "\r\\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+
+
+# Marks the commas that separate fields of a quoted line before a plain split.
+_MARK = "\u0000"
 
 
 def split_fields(line: Column) -> Column:
-    """Raw fields of a line, split on commas outside double quotes."""
+    """Raw fields of a line, split on commas outside double quotes.
+
+    Quoted lines first get their separating commas replaced by a marker
+    character (a regex compiled once per task), then split on that single
+    character, which needs no regex at all. A line that already holds the
+    marker character is split with the regex directly.
+    """
+    even = quote_count(line) % 2 == 0
+    marked = F.when(even, F.regexp_replace(line, _SPLIT_EVEN_LINE, _MARK)).otherwise(
+        F.regexp_replace(line, _SPLIT_ODD_LINE, _MARK))
     return (F.when(F.instr(line, '"') == 0, F.split(line, ",", -1))
-            .when(quote_count(line) % 2 == 0, F.split(line, _SPLIT_EVEN_LINE, -1))
+            .when(F.instr(line, _MARK) == 0, F.split(marked, _MARK, -1))
+            .when(even, F.split(line, _SPLIT_EVEN_LINE, -1))
             .otherwise(F.split(line, _SPLIT_ODD_LINE, -1)))
 
 
