@@ -35,6 +35,7 @@ def float_text(value: Column | str) -> Column:
         digits.substr(exp + 2, n_digits))
     large = F.concat(sign, int_part, F.lit("."), frac_part)
     return (F.when(col.isNull(), F.lit(None).cast("string"))
+            .when(F.instr(raw, "E") == 0, raw)
             .when(mantissa == "", raw)
             .when(exp < 0, small)
             .otherwise(large))

@@ -91,8 +91,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+# Files per micro-batch when a table is replayed as a stream: bounds the size
+# of one batch (and of its state-store update) when a table has many files.
+REPLAY_FILES_PER_TRIGGER = 64
+
+
 def read_table_stream(spark: SparkSession, folder: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = REPLAY_FILES_PER_TRIGGER) -> DataFrame:
     """Read a table as a file stream: every new Parquet file is new input.
 
     A table stored as a single file is read by pointing the stream at the
