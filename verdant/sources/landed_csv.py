@@ -203,16 +203,36 @@ def checked_lines(csv_files: DataFrame, kinds: list[CsvKind] | None = None) -> D
             .select("file_name", "line_no", "line", "kind", "raw_fields", "fault"))
 
 
-def typed_rows(checked: DataFrame, kind: CsvKind) -> DataFrame:
-    """Good lines of one kind as typed rows: ``file_name, line_no`` then the columns."""
-    good = checked.where(F.col("fault").isNull() & (F.col("kind") == kind.name))
+def _typed_columns(raw: Column, kind: CsvKind) -> list[Column]:
     cols = []
     for i, name in enumerate(kind.columns):
-        value = unquote(field_at(F.col("raw_fields"), i))
+        value = unquote(field_at(raw, i))
         if name in kind.numbers:
             value = value.cast(kind.numbers[name])
         cols.append(value.alias(name))
-    return good.select("file_name", "line_no", *cols)
+    return cols
+
+
+def typed_rows(checked: DataFrame, kind: CsvKind) -> DataFrame:
+    """Good lines of one kind as typed rows: ``file_name, line_no`` then the columns."""
+    good = checked.where(F.col("fault").isNull() & (F.col("kind") == kind.name))
+    return good.select("file_name", "line_no", *_typed_columns(F.col("raw_fields"), kind))
+
+
+def _accepted_rows(csv_files: DataFrame, rejected: DataFrame, kind: CsvKind) -> DataFrame:
+    """Typed rows of the files not in ``rejected``.
+
+    Lines of rejected files are dropped before any parsing, and the lines
+    left are all good, so they are only split and cast, not checked again.
+    """
+    scope = (F.col("kind") == kind.name) if "kind" in csv_files.columns \
+        else F.col("file_name").startswith(kind.prefix)
+    lines = (csv_files.where(scope)
+             .join(rejected.select("file_name"), "file_name", "left_anti"))
+    if kind.header:
+        lines = lines.where(F.col("line_no") != 1)
+    raw = split_fields(without_cr(F.col("line")))
+    return lines.select("file_name", "line_no", *_typed_columns(raw, kind))
 
 
 def quarantine(checked: DataFrame) -> DataFrame:
@@ -264,7 +284,7 @@ def strict_load(csv_files: DataFrame, kind: CsvKind) -> StrictLoad:
     rejected = (checked.where(F.col("fault").isNotNull())
                 .groupBy("file_name").agg(F.min("line_no").alias("first_bad_line")))
     good = typed_rows(checked, kind)
-    rows = good.join(rejected.select("file_name"), "file_name", "left_anti")
+    rows = _accepted_rows(csv_files, rejected, kind)
     return StrictLoad(kind, rows, good, rejected, quarantine(checked))
 
 
