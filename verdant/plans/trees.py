@@ -144,3 +144,5 @@ def tree_inventory_from_csv_folder(spark: SparkSession, path: str) -> TreeInvent
     from verdant.sources import landed_csv as lc
     from verdant.sources.csv_folder import read_csv_strict
     return tree_inventory(read_csv_strict(spark, path, lc.TREES))
+
+TREE_ROW_COUNT_SQL = "SELECT COUNT(*) AS row_count FROM trees"
