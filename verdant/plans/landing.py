@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdant.operators.grouping import spread_small_input
 from verdant.plans import sales, scores, trees
 from verdant.sources import landed_csv as lc
 from verdant.sources.tables import read_table
 
 
 def _csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "csv_files")
+    return spread_small_input(read_table(spark, folder, "csv_files"), ["file_name", "line_no"])
 
 
 def sales_orders_csv_load_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,14 +146,15 @@ def _number_ok(text: Column, spark_type: str, check_range: bool) -> Column:
     return ok
 
 
-def _fault(kind: CsvKind, line: Column, raw: Column) -> Column:
-    numbers = [(unquote(field_at(raw, kind.columns.index(c))), t) for c, t in kind.numbers.items()]
+def _fault(kind: CsvKind, line: Column, raw: Column, numbers: Column) -> Column:
+    """The first fault of a line of ``kind``; ``numbers`` from :func:`_number_texts`."""
     fault = (F.when(line == "", F.lit("blank"))
              .when(F.size(raw) != len(kind.columns), F.lit("field_count")))
-    if numbers:
+    if kind.numbers:
+        texts = [(numbers[j], t) for j, t in enumerate(kind.numbers.values())]
         any_empty = F.lit(False)
         all_ok = F.lit(True)
-        for text, t in numbers:
+        for text, t in texts:
             any_empty = any_empty | (text == "")
             all_ok = all_ok & _number_ok(text, t, kind.check_range)
         fault = fault.when(any_empty, F.lit("empty_number")).when(~all_ok, F.lit("bad_number"))
@@ -165,24 +166,38 @@ def annotate_lines(lines: DataFrame, kinds: list[CsvKind]) -> DataFrame:
 
     Header lines (line 1 of kinds with a header) and lines of other kinds
     are kept, with a null fault.
+
+    Plan shape: the split runs once per line inside a one-row generator; a
+    projection then unquotes the numeric fields once; a second one-row
+    generator derives the fault from those. Filters on the fault stay above
+    that generator, so the optimizer cannot copy the parse and the checks
+    into every predicate.
     """
     header_kinds = [k.name for k in kinds if k.header]
     kind = F.col("kind") if "kind" in lines.columns else kind_of(F.col("file_name"))
     text = without_cr(F.col("line"))
     is_header = kind.isin(header_kinds) & (F.col("line_no") == 1)
-    # The split runs once per line inside a one-row generator; the checks
-    # below read its output columns, so the optimizer cannot re-expand the
-    # split into every predicate that filters on the fault.
     parsed = F.inline(F.array(F.struct(kind.alias("kind"), is_header.alias("is_header"),
                                        text.alias("_text"), split_fields(text).alias("raw_fields"))))
     keep = [c for c in lines.columns if c not in ("kind", "is_header", "raw_fields", "fault", "_text")]
     lines = lines.select(*keep, parsed)
+    raw = F.col("raw_fields")
+    nums = None
+    for k in kinds:
+        if not k.numbers:
+            continue
+        cond = (F.col("kind") == k.name) & (F.size(raw) == len(k.columns))
+        texts = F.array(*[unquote(field_at(raw, k.columns.index(c))) for c in k.numbers])
+        nums = F.when(cond, texts) if nums is None else nums.when(cond, texts)
+    nums = (nums if nums is not None else F.lit(None)).cast("array<string>")
+    lines = lines.withColumn("_nums", nums)
     fault = None
     for k in kinds:
-        expr = _fault(k, F.col("_text"), F.col("raw_fields"))
+        expr = _fault(k, F.col("_text"), raw, F.col("_nums"))
         cond = (F.col("kind") == k.name) & ~F.col("is_header")
         fault = F.when(cond, expr) if fault is None else fault.when(cond, expr)
-    return lines.withColumn("fault", fault).drop("_text")
+    keep = [c for c in lines.columns if c not in ("_text", "_nums")]
+    return lines.select(*keep, F.inline(F.array(F.struct(fault.alias("fault")))))
 
 
 def checked_lines(csv_files: DataFrame, kinds: list[CsvKind] | None = None) -> DataFrame:
