@@ -127,8 +127,10 @@ def test_tree_counts_and_listing(spark):
     assert listing[3] == ("008", "Birch", "", '2, "High" Street') and len(listing) == 4
     assert trees.tree_count(df).first().line == " *********** Total Tree Records: 4 ********* "
     assert trees.collection_count(trees.tree_names(df)).first().row_count == 4
-    empty = spark.createDataFrame([], "name string")
+    empty = trees.name_list(spark, [])
     assert tuple(trees.collection_count(empty).first()) == (0, " '|`'|` Tree Count: 0")
+    listed = trees.name_list(spark, ["Mango", "Coconut", "Guava", "Neem", "Neem", None, ""])
+    assert trees.collection_count(listed).first().row_count == 7
     assert {tuple(r) for r in trees.tree_resurveys(df).collect()} == {("007", 2, 1)}
 
 

@@ -146,3 +146,12 @@ def tree_inventory_from_csv_folder(spark: SparkSession, path: str) -> TreeInvent
     return tree_inventory(read_csv_strict(spark, path, lc.TREES))
 
 TREE_ROW_COUNT_SQL = "SELECT COUNT(*) AS row_count FROM trees"
+
+
+def name_list(spark: SparkSession, names: list[str | None]) -> DataFrame:
+    """A small in-memory list of tree names as a one-column ``name`` DataFrame.
+
+    Meant for literal lists written in a job; data that grows belongs in a
+    table read with :func:`verdant.sources.tables.read_table`.
+    """
+    return spark.createDataFrame([(n,) for n in names], "name string")
