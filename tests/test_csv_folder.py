@@ -71,3 +71,17 @@ def test_trees_folder_keeps_header_like_rows(spark, sf001, scratch):
     inv = trees.tree_inventory_from_csv_folder(spark, out)
     assert inv.count.first().row_count == t.count()
     assert sorted(map(tuple, inv.listing.collect())) == sorted(map(tuple, trees.tree_listing(t).collect()))
+
+
+@pytest.mark.parametrize("bad", ["40000,a", ",a", "1", "1,a,z"])
+def test_each_malformed_row_fails_even_when_only_counting(spark, scratch, bad):
+    kind = lc.CsvKind("pairs", ["i", "t"], {"i": "smallint"})
+    path = os.path.join(scratch, "pairs.csv")
+    with open(path, "w") as fh:
+        fh.write("i,t\n7,ok\n" + bad + "\n8,fine\n")
+    with pytest.raises(RejectedFiles, match="line 3"):
+        read_csv_strict(spark, path, kind).count()
+    good = os.path.join(scratch, "good.csv")
+    with open(good, "w") as fh:
+        fh.write("i,t\n7,ok\n8,fine\n")
+    assert read_csv_strict(spark, good, kind).select("t").count() == 2
