@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.functions.utf8 import is_valid_utf8, payload_bytes, payload_text, replacement_count
+from verdant.functions.utf8 import is_valid_utf8, payload_text, replacement_count
 from verdant.sources.tables import read_table
 
 DEFAULT_TOPIC = "tree_updates"
@@ -46,13 +46,19 @@ def relay_partition_stats(messages: DataFrame) -> DataFrame:
 def relay_duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Payloads occurring at two or more positions of a topic.
 
-    The first position is the one with the smallest offset, then the
-    smaller partition; ``min`` of an (offset, partition) pair keeps the
-    aggregate decomposable, so a payload repeated everywhere is still
-    reduced map-side.
+    Two passes keep large payloads out of the first shuffle: count rows per
+    (topic, SHA-256 of the payload), which moves 32 bytes per row; then take
+    only rows whose hash occurs twice or more and group those by the exact
+    bytes, so the result is exact even if two payloads shared a hash. The
+    first position is the one with the smallest offset, then the smaller
+    partition; ``min`` of an (offset, partition) pair keeps the aggregate
+    decomposable, so a payload repeated everywhere is reduced map-side.
     """
+    present = messages.where(F.col("value").isNotNull()).withColumn("_h", F.sha2(F.col("value"), 256))
+    repeated = (present.groupBy("topic", "_h").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= 2).select("topic", "_h"))
     first = F.min(F.struct(F.col("offset").alias("o"), F.col("partition").alias("p")))
-    return (messages.where(F.col("value").isNotNull())
+    return (present.join(repeated, ["topic", "_h"], "left_semi")
             .groupBy("topic", "value")
             .agg(F.count(F.lit(1)).alias("copies"), first.alias("_first"))
             .where(F.col("copies") >= 2)
@@ -72,12 +78,6 @@ def relay_key_counts(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFra
             .select("key", "messages", (F.col("messages") / total).alias("share")))
 
 
-def relay_rows(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """What the relay delivers for one topic: ``partition_key`` "0" and the repaired payload."""
-    return (messages.where((F.col("topic") == topic) & F.col("value").isNotNull())
-            .select(F.lit("0").alias("partition_key"), payload_bytes("value").alias("data")))
-
-
 # Jobs over a data folder ---------------------------------------------------
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
