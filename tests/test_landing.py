@@ -191,3 +191,25 @@ def test_unquote_and_split_random_lines(spark):
         fields = py_fields(r.line)
         assert len(r.raw) == len(fields), r.line
         assert r.first == fields[0], (r.line, r.first, fields[0])
+
+
+SQL_CASES = [
+    ("sales_orders_csv_load", landing.sales_orders_csv_load_job, landing.SALES_ORDERS_CSV_LOAD_SQL),
+    ("sales_orders_csv_quarantine", landing.sales_orders_csv_quarantine_job, landing.SALES_ORDERS_CSV_QUARANTINE_SQL),
+    ("student_scores_csv_load", landing.student_scores_csv_load_job, landing.STUDENT_SCORES_CSV_LOAD_SQL),
+    ("student_scores_csv_quarantine", landing.student_scores_csv_quarantine_job, landing.STUDENT_SCORES_CSV_QUARANTINE_SQL),
+    ("trees_csv_load", landing.trees_csv_load_job, landing.TREES_CSV_LOAD_SQL),
+    ("csv_file_validation", landing.csv_file_validation_job, landing.CSV_FILE_VALIDATION_SQL),
+    ("csv_fault_counts", landing.csv_fault_counts_job, landing.CSV_FAULT_COUNTS_SQL),
+    ("vendor_quantities_from_csv", landing.vendor_quantities_from_csv_job, landing.VENDOR_QUANTITIES_FROM_CSV_SQL),
+    ("student_totals_from_csv", landing.student_totals_from_csv_job, landing.STUDENT_TOTALS_FROM_CSV_SQL),
+    ("tree_inventory_from_csv", landing.tree_inventory_from_csv_job, landing.TREE_INVENTORY_FROM_CSV_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_matches_sql(spark, request, folder, name, job, sql):
+    from compare import assert_matches_sql
+    path = request.getfixturevalue(folder)
+    assert_matches_sql(job(spark, path), sql, path)
