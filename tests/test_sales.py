@@ -15,6 +15,9 @@ CASES = [
     ("unmatched_order_products", sales.unmatched_order_products_job, sales.UNMATCHED_ORDER_PRODUCTS_SQL),
     ("top_customer_per_vendor", sales.top_customer_per_vendor_job, sales.TOP_CUSTOMER_PER_VENDOR_SQL),
     ("order_resends", sales.order_resends_job, sales.ORDER_RESENDS_SQL),
+    ("order_date_formats", sales.order_date_formats_job, sales.ORDER_DATE_FORMATS_SQL),
+    ("unmatched_product_near_matches", sales.unmatched_product_near_matches_job,
+     sales.UNMATCHED_PRODUCT_NEAR_MATCHES_SQL),
 ]
 
 
@@ -82,3 +85,10 @@ def test_vendor_quantity_lines_format(spark, scratch):
 def test_plan_has_no_cartesian_or_python(spark, sf001):
     plan = sales.vendor_quantities_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+
+
+def test_near_matches_on_edge_rows(spark):
+    got = {tuple(r) for r in sales.unmatched_product_near_matches(_orders(spark), _vendors(spark)).collect()}
+    assert got == {("pen", "Pen", 1), ("Pen ", "Pen", 1)}
+    formats = {r.date_format: r.order_lines for r in sales.order_date_formats(_orders(spark)).collect()}
+    assert formats == {"yyyy/MM/dd": 7}

@@ -82,6 +82,39 @@ def vendor_quantity_lines(orders: DataFrame, vendors: DataFrame) -> DataFrame:
         tuple_line(F.col("customer"), F.col("vendor"), F.col("total_quantity")).alias("line"))
 
 
+def order_date_formats(orders: DataFrame) -> DataFrame:
+    """Order lines per shape of ``order_date``, to watch the export's date format.
+
+    Shapes: ``yyyy/MM/dd`` (the export's format), ``yyyy-MM-dd``, ``empty``,
+    ``null`` and ``other``; only the shape is checked, not the calendar.
+    """
+    d = F.col("order_date")
+    shape = (F.when(d.isNull(), F.lit("null"))
+             .when(d == "", F.lit("empty"))
+             .when(d.rlike(r"\A[0-9]{4}/[0-9]{2}/[0-9]{2}\z"), F.lit("yyyy/MM/dd"))
+             .when(d.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.lit("yyyy-MM-dd"))
+             .otherwise(F.lit("other")))
+    return (orders.select(shape.alias("date_format"))
+            .groupBy("date_format").agg(F.count(F.lit(1)).alias("order_lines")))
+
+
+def unmatched_product_near_matches(orders: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Unmatched ordered product names that equal a vendor product up to case and outer blanks.
+
+    One row per (ordered name, vendor product name) pair, with the order
+    lines under the ordered name. Both sides are folded (spaces trimmed,
+    lower-cased) and joined on the folded name; the vendor side is distinct
+    product names, so the join multiplies nothing but real candidates.
+    """
+    missing = (unmatched(orders.select("product"), vendors, "product")
+               .groupBy("product").agg(F.count(F.lit(1)).alias("order_lines"))
+               .withColumn("_folded", F.lower(F.trim(F.col("product")))))
+    names = (vendors.select(F.col("product").alias("vendor_product")).distinct()
+             .withColumn("_folded", F.lower(F.trim(F.col("vendor_product")))))
+    return (missing.join(names, "_folded")
+            .select("product", "vendor_product", "order_lines"))
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write a one-column ``line`` DataFrame as a text folder."""
     lines.select("line").write.mode("errorifexists").text(path)
@@ -132,6 +165,16 @@ def order_resends_job(spark: SparkSession, folder: str) -> DataFrame:
     return order_resends(_orders(spark, folder))
 
 
+def order_date_formats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """``order_date_formats`` over the orders of ``folder``."""
+    return order_date_formats(_orders(spark, folder))
+
+
+def unmatched_product_near_matches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """``unmatched_product_near_matches`` over the tables of ``folder``."""
+    return unmatched_product_near_matches(_orders(spark, folder), _vendors(spark, folder))
+
+
 def vendor_quantity_lines_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the customer-vendor lines to a text folder and return them.
 
@@ -220,3 +263,23 @@ def vendor_quantities_from_csv_folder(spark: SparkSession, data_folder: str,
     orders = read_csv_strict(spark, f"{data_folder}/{orders_file}", lc.ORDERS)
     vendors = read_csv_strict(spark, f"{data_folder}/{vendors_file}", VENDORS)
     return vendor_quantities(orders, vendors)
+
+ORDER_DATE_FORMATS_SQL = """
+SELECT CASE WHEN order_date IS NULL THEN 'null'
+            WHEN order_date = '' THEN 'empty'
+            WHEN regexp_full_match(order_date, '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN 'yyyy/MM/dd'
+            WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'yyyy-MM-dd'
+            ELSE 'other' END AS date_format,
+       COUNT(*) AS order_lines
+FROM sales_orders GROUP BY 1
+"""
+
+UNMATCHED_PRODUCT_NEAR_MATCHES_SQL = """
+WITH missing AS (
+  SELECT product, COUNT(*) AS order_lines FROM sales_orders o
+  WHERE NOT EXISTS (SELECT 1 FROM product_vendors v WHERE v.product = o.product)
+  GROUP BY product
+), names AS (SELECT DISTINCT product AS vendor_product FROM product_vendors)
+SELECT m.product, n.vendor_product, m.order_lines
+FROM missing m JOIN names n ON lower(trim(m.product, ' ')) = lower(trim(n.vendor_product, ' '))
+"""
