@@ -61,3 +61,32 @@ def test_tokeniser_matches_python(spark, texts):
     for i, t in enumerate(texts):
         exp = [w for w in re.split(r"[^A-Za-z0-9_]+", t.lower()) if w]
         assert [w for _, w in sorted(got.get(i, []))] == exp, t
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+@pytest.mark.parametrize("name", ["vendor_quantities", "subject_top_ties", "windowed_word_count",
+                                  "relay_duplicate_payloads", "strict_rows", "tree_resurveys"])
+def test_results_survive_repartitioning(spark, sf001, name):
+    from verdant.sources import landed_csv as lc
+    from verdant.sources.tables import read_table
+
+    def shuffled(table):
+        return read_table(spark, sf001, table).repartition(13)
+
+    def run(read):
+        if name == "vendor_quantities":
+            return sales.vendor_quantities(read("sales_orders"), read("product_vendors"))
+        if name == "subject_top_ties":
+            return scores.subject_top_ties(read("student_scores"))
+        if name == "windowed_word_count":
+            return words.windowed_word_count(read("text_lines"))
+        if name == "relay_duplicate_payloads":
+            return relay.relay_duplicate_payloads(read("relay_messages"))
+        if name == "strict_rows":
+            return lc.strict_load(read("csv_files"), lc.ORDERS).rows
+        return trees.tree_resurveys(read("trees"))
+
+    assert _rows(run(lambda t: read_table(spark, sf001, t))) == _rows(run(shuffled))
