@@ -60,7 +60,12 @@ def spread_small_input(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     take part. An input that already has enough partitions, as any large
     table does, is returned unchanged, so no shuffle is added at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without direct access to the context (Spark Connect)
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target, *keys)

@@ -43,7 +43,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     laptop runs work; on a cluster the setting is required because a
     machine-local folder would not survive the loss of that machine.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: only the session setting is visible
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        return root
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         if sc.getCheckpointDir() is None:
