@@ -213,3 +213,11 @@ def test_matches_sql(spark, request, folder, name, job, sql):
     from compare import assert_matches_sql
     path = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, path), sql, path)
+
+
+def test_strict_load_write_matches_lazy_outputs(spark, sf001, scratch):
+    load = lc.strict_load(landing._csv_files(spark, sf001), lc.ORDERS)
+    load.write(scratch)
+    for suffix, df in [("", load.rows), ("_rejected_files", load.rejected), ("_quarantine", load.quarantine)]:
+        written = spark.read.parquet(f"{scratch}/sales_orders{suffix}")
+        assert sorted(map(tuple, written.collect())) == sorted(map(tuple, df.collect()))

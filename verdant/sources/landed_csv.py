@@ -285,12 +285,27 @@ class StrictLoad:
     good_rows: DataFrame
     rejected: DataFrame
     quarantine: DataFrame
+    checked: DataFrame | None = None
 
     def write(self, folder: str, mode: str = "errorifexists") -> None:
-        """Write accepted rows, rejected files and quarantined lines as tables."""
-        self.rows.write.mode(mode).parquet(f"{folder}/{self.kind.name}")
-        self.rejected.write.mode(mode).parquet(f"{folder}/{self.kind.name}_rejected_files")
-        self.quarantine.write.mode(mode).parquet(f"{folder}/{self.kind.name}_quarantine")
+        """Write accepted rows, rejected files and quarantined lines as tables.
+
+        The checked lines are written once to ``folder/<kind>_checked`` and
+        the three tables are derived from that written table, so every line
+        is parsed and checked once, and a lost executor re-reads the staged
+        lines instead of parsing them again.
+        """
+        name = self.kind.name
+        staged = f"{folder}/{name}_checked"
+        self.checked.write.mode(mode).parquet(staged)
+        checked = self.checked.sparkSession.read.parquet(staged)
+        rejected = (checked.where(F.col("fault").isNotNull())
+                    .groupBy("file_name").agg(F.min("line_no").alias("first_bad_line")))
+        rows = (typed_rows(checked, self.kind)
+                .join(rejected.select("file_name"), "file_name", "left_anti"))
+        rows.write.mode(mode).parquet(f"{folder}/{name}")
+        rejected.write.mode(mode).parquet(f"{folder}/{name}_rejected_files")
+        quarantine(checked).write.mode(mode).parquet(f"{folder}/{name}_quarantine")
 
 
 def strict_load(csv_files: DataFrame, kind: CsvKind) -> StrictLoad:
@@ -300,7 +315,7 @@ def strict_load(csv_files: DataFrame, kind: CsvKind) -> StrictLoad:
                 .groupBy("file_name").agg(F.min("line_no").alias("first_bad_line")))
     good = typed_rows(checked, kind)
     rows = _accepted_rows(csv_files, rejected, kind)
-    return StrictLoad(kind, rows, good, rejected, quarantine(checked))
+    return StrictLoad(kind, rows, good, rejected, quarantine(checked), checked)
 
 
 def fault_counts(csv_files: DataFrame) -> DataFrame:
