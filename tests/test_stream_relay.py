@@ -163,3 +163,12 @@ def test_capture_keeps_every_line(spark, sf001):
     rows = got.collect()
     assert sorted(r.value for r in rows) == sorted(src.value)
     assert all(r.received_at is not None for r in rows)
+
+
+def test_kafka_options_take_the_client_prefix():
+    from verdant.sources.streams import kafka_options
+    opts = kafka_options("trees", {"bootstrap.servers": "broker:9092", "group.id": "trees",
+                                   "kafka.security.protocol": "SSL"})
+    assert opts == {"subscribe": "trees", "startingOffsets": "latest",
+                    "kafka.bootstrap.servers": "broker:9092", "kafka.group.id": "trees",
+                    "kafka.security.protocol": "SSL"}
