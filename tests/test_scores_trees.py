@@ -109,8 +109,12 @@ def test_student_analysis_outputs_agree(spark, sf001, scratch):
     run = scores.student_analysis(spark, sf001, out)
     src = scores._scores(spark, sf001)
     assert run.totals.count() == src.count()
-    side = {r.value for r in spark.read.text(f"{out}/subject_report").collect()}
+    side = {r.value for r in spark.read.text(f"{out}/subject_report_lines").collect()}
     assert side == {r.line for r in scores.subject_report(src).collect() if r.line is not None}
+    for part, expected in [("subject_report", scores.subject_report(src)),
+                           ("averages", scores.student_averages(src))]:
+        got = sorted(map(tuple, spark.read.parquet(f"{out}/{part}").collect()), key=repr)
+        assert got == sorted(map(tuple, expected.collect()), key=repr)
     assert sorted(map(tuple, spark.read.parquet(f"{out}/top_scorers").collect())) == \
         sorted(map(tuple, scores.top_student_per_subject(src).collect()))
 

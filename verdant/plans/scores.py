@@ -228,7 +228,8 @@ def student_analysis(spark: SparkSession, folder: str, out: str | None = None,
 
     The scores are read once: the totals are written to ``out/totals`` and
     the three other outputs are computed from that written table, then
-    written beside it (the report as text lines, the others as Parquet).
+    written beside it as Parquet tables (the report also as text lines in
+    ``out/subject_report_lines``).
     """
     out = out or run_folder(spark, "student_analysis")
     totals_path = f"{out}/totals"
@@ -237,7 +238,8 @@ def student_analysis(spark: SparkSession, folder: str, out: str | None = None,
     report = subject_report(totals, subject)
     averages = student_averages(totals)
     top = top_student_per_subject(totals)
-    report.select("line").where(F.col("line").isNotNull()).write.text(f"{out}/subject_report")
+    report.write.parquet(f"{out}/subject_report")
+    report.select("line").where(F.col("line").isNotNull()).write.text(f"{out}/subject_report_lines")
     averages.write.parquet(f"{out}/averages")
     top.write.parquet(f"{out}/top_scorers")
     return StudentAnalysis(totals, report, averages, top, out)
@@ -351,7 +353,8 @@ def student_analysis_from_csv(spark: SparkSession, data_folder: str, out: str,
     report = subject_report(totals, subject)
     averages = student_averages(totals)
     top = top_student_per_subject(totals)
-    report.select("line").where(F.col("line").isNotNull()).write.text(f"{out}/subject_report")
+    report.write.parquet(f"{out}/subject_report")
+    report.select("line").where(F.col("line").isNotNull()).write.text(f"{out}/subject_report_lines")
     averages.write.parquet(f"{out}/averages")
     top.write.parquet(f"{out}/top_scorers")
     return StudentAnalysis(totals, report, averages, top, out)
