@@ -172,3 +172,23 @@ def test_kafka_options_take_the_client_prefix():
     assert opts == {"subscribe": "trees", "startingOffsets": "latest",
                     "kafka.bootstrap.servers": "broker:9092", "kafka.group.id": "trees",
                     "kafka.security.protocol": "SSL"}
+
+
+def test_compacted_totals_read_the_same(spark, sf001, scratch):
+    from verdant.sources.tables import SALES_ORDERS
+    from verdant.streaming.runner import compact_latest, latest_per_key
+    orders = read_table(spark, sf001, "sales_orders")
+    vendors = read_table(spark, sf001, "product_vendors")
+    parts = f"{scratch}/parts"
+    orders.where("order_id % 2 = 0").coalesce(1).write.parquet(parts)
+    stream = spark.readStream.schema(SALES_ORDERS).parquet(parts)
+    totals = sales.vendor_quantities(stream, vendors)
+    keys = ["customer", "vendor"]
+    running.run_running_total(spark, totals, keys, f"{scratch}/t", f"{scratch}/ck")
+    compact_latest(spark, f"{scratch}/t", keys, f"{scratch}/snap")
+    orders.where("order_id % 2 = 1").coalesce(1).write.mode("append").parquet(parts)
+    running.run_running_total(spark, totals, keys, f"{scratch}/t", f"{scratch}/ck")
+    got = latest_per_key(spark, f"{scratch}/t", keys, snapshot=f"{scratch}/snap")
+    exp = sales.vendor_quantities(orders, vendors)
+    assert sorted(map(tuple, got.select(*exp.columns).collect()), key=repr) == \
+        sorted(map(tuple, exp.collect()), key=repr)
