@@ -221,3 +221,11 @@ def test_strict_load_write_matches_lazy_outputs(spark, sf001, scratch):
     for suffix, df in [("", load.rows), ("_rejected_files", load.rejected), ("_quarantine", load.quarantine)]:
         written = spark.read.parquet(f"{scratch}/sales_orders{suffix}")
         assert sorted(map(tuple, written.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_quarantining_write_keeps_good_lines(spark, sf001, scratch):
+    load = lc.strict_load(landing._csv_files(spark, sf001), lc.ORDERS)
+    load.write(scratch, keep_good_lines=True)
+    written = spark.read.parquet(f"{scratch}/sales_orders")
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, load.good_rows.collect()))
+    assert written.count() > load.rows.count()

@@ -287,13 +287,16 @@ class StrictLoad:
     quarantine: DataFrame
     checked: DataFrame | None = None
 
-    def write(self, folder: str, mode: str = "errorifexists") -> None:
-        """Write accepted rows, rejected files and quarantined lines as tables.
-
-        The checked lines are written once to ``folder/<kind>_checked`` and
-        the three tables are derived from that written table, so every line
-        is parsed and checked once, and a lost executor re-reads the staged
-        lines instead of parsing them again.
+    def write(self, folder: str, mode: str = "errorifexists", keep_good_lines: bool = False) -> None:
+        """Write the typed table, rejected files and quarantined lines.
+
+        The typed table ``folder/<kind>`` holds the lines of files without a
+        bad line (a strict load) or, with ``keep_good_lines``, every good
+        line of every file (a quarantining load). The checked lines are
+        written once to ``folder/<kind>_checked`` and the three tables are
+        derived from that written table, so every line is parsed and checked
+        once, and a lost executor re-reads the staged lines instead of
+        parsing them again.
         """
         name = self.kind.name
         staged = f"{folder}/{name}_checked"
@@ -301,8 +304,9 @@ class StrictLoad:
         checked = self.checked.sparkSession.read.parquet(staged)
         rejected = (checked.where(F.col("fault").isNotNull())
                     .groupBy("file_name").agg(F.min("line_no").alias("first_bad_line")))
-        rows = (typed_rows(checked, self.kind)
-                .join(rejected.select("file_name"), "file_name", "left_anti"))
+        rows = typed_rows(checked, self.kind)
+        if not keep_good_lines:
+            rows = rows.join(rejected.select("file_name"), "file_name", "left_anti")
         rows.write.mode(mode).parquet(f"{folder}/{name}")
         rejected.write.mode(mode).parquet(f"{folder}/{name}_rejected_files")
         quarantine(checked).write.mode(mode).parquet(f"{folder}/{name}_quarantine")
