@@ -147,11 +147,16 @@ def _number_ok(text: Column, spark_type: str, check_range: bool) -> Column:
 
 
 def _fault(kind: CsvKind, line: Column, raw: Column, numbers: Column) -> Column:
-    """The first fault of a line of ``kind``; ``numbers`` from :func:`_number_texts`."""
+    """The first fault of a line of ``kind``.
+
+    ``numbers`` holds the unquoted texts of the kind's numeric fields, in
+    the order of ``kind.numbers``.
+    """
     fault = (F.when(line == "", F.lit("blank"))
              .when(F.size(raw) != len(kind.columns), F.lit("field_count")))
     if kind.numbers:
-        texts = [(numbers[j], t) for j, t in enumerate(kind.numbers.values())]
+        texts = [(F.try_element_at(numbers, F.lit(j + 1)), t)
+                 for j, t in enumerate(kind.numbers.values())]
         any_empty = F.lit(False)
         all_ok = F.lit(True)
         for text, t in texts:
