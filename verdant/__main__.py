@@ -9,6 +9,8 @@ Jobs:
 * ``tree-inventory --trees PATH --out DIR``: the tree listing and count.
 * ``word-count --host H --port P --out DIR --checkpoint DIR``: live
   processing-time word counts from a line socket.
+* ``capture --host H --port P --table DIR --checkpoint DIR``: stamp each
+  line from a line socket with its arrival time and append it to a table.
 * ``relay --settings FILE --source NAME --target NAME``: the message relay
   from JSON job settings.
 """
@@ -38,6 +40,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--port", type=int, default=9999)
     p.add_argument("--out", required=True)
     p.add_argument("--checkpoint", required=True)
+    p = jobs.add_parser("capture")
+    p.add_argument("--host", default="localhost")
+    p.add_argument("--port", type=int, default=9999)
+    p.add_argument("--table", required=True)
+    p.add_argument("--checkpoint", required=True)
     p = jobs.add_parser("relay")
     p.add_argument("--settings", required=True)
     p.add_argument("--source", required=True)
@@ -72,6 +79,13 @@ def main(argv: list[str] | None = None) -> None:
         (counts.writeStream.format("parquet").outputMode("append")
          .option("path", args.out).option("checkpointLocation", args.checkpoint)
          .trigger(processingTime="2 seconds").start().awaitTermination())
+    elif args.job == "capture":
+        from verdant.sources.streams import socket_lines
+        from verdant.streaming.capture import stamped
+        (stamped(socket_lines(spark, args.host, args.port)).writeStream.format("parquet")
+         .outputMode("append").option("path", args.table)
+         .option("checkpointLocation", args.checkpoint)
+         .trigger(processingTime="2 seconds").start().awaitTermination())
     elif args.job == "relay":
         from verdant.streaming.relay import route
         with open(args.settings, encoding="utf-8") as fh:
