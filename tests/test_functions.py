@@ -26,7 +26,7 @@ def test_window_is_half_open_and_epoch_aligned(spark):
 
 def test_words_and_tuple_lines(spark):
     # made-up text for the test, with a dotted capital I and the Kelvin sign
-    df = spark.createDataFrame([("İstanbul KELVIN K it's__ok 3.14",)], "v string")
+    df = spark.createDataFrame([("\u0130stanbul KELVIN \u212a it's__ok 3.14",)], "v string")
     assert df.select(words("v").alias("w")).first().w == ["i", "stanbul", "kelvin", "k", "it", "s__ok", "3", "14"]
     row = df.select(tuple_line(F.lit("a"), F.lit(None).cast("string"), F.lit(3)).alias("l")).first()
     assert row.l == "(a,null,3)"
