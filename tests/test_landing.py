@@ -186,11 +186,12 @@ def test_unquote_and_split_random_lines(spark):
     lines = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 14))) for _ in range(400)]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     parsed = df.select("line", lc.split_fields(df.line).alias("raw"))
-    got = parsed.select("line", parsed.raw, lc.unquote(lc.field_at(parsed.raw, 0)).alias("first")).collect()
+    values = [lc.unquote(lc.field_at(parsed.raw, i)).alias(f"f{i}") for i in range(15)]
+    got = parsed.select("line", "raw", *values).collect()
     for r in got:
         fields = py_fields(r.line)
         assert len(r.raw) == len(fields), r.line
-        assert r.first == fields[0], (r.line, r.first, fields[0])
+        assert [r[f"f{i}"] for i in range(len(fields))] == fields, r.line
 
 
 SQL_CASES = [
