@@ -7,8 +7,9 @@ Jobs:
 * ``vendor-quantities --data DIR --out DIR``: customer-vendor totals over
   ``DIR/sales_orders.csv`` and ``DIR/product_vendor.csv``.
 * ``tree-inventory --trees PATH --out DIR``: the tree listing and count.
-* ``word-count --host H --port P --out DIR --checkpoint DIR``: live
-  processing-time word counts from a line socket.
+* ``word-count --host H --port P --out DIR --checkpoint DIR [--print]``:
+  live processing-time word counts from a line socket, appended to a folder,
+  or printed as labelled lines (`` -- > (word,count)``) with ``--print``.
 * ``capture --host H --port P --table DIR --checkpoint DIR``: stamp each
   line from a line socket with its arrival time and append it to a table.
 * ``relay --settings FILE --source NAME --target NAME``: the message relay
@@ -40,6 +41,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--port", type=int, default=9999)
     p.add_argument("--out", required=True)
     p.add_argument("--checkpoint", required=True)
+    p.add_argument("--print", action="store_true", dest="print_lines")
+    p.add_argument("--label", default=" -- ")
     p = jobs.add_parser("capture")
     p.add_argument("--host", default="localhost")
     p.add_argument("--port", type=int, default=9999)
@@ -76,8 +79,13 @@ def main(argv: list[str] | None = None) -> None:
             "value", F.lit(None).cast("timestamp").alias("processed_at"))
         beats = heartbeat(spark).select("value", F.col("arrived_at").alias("processed_at"))
         counts = live_word_counts(lines.unionByName(beats))
-        (counts.writeStream.format("parquet").outputMode("append")
-         .option("path", args.out).option("checkpointLocation", args.checkpoint)
+        if args.print_lines:
+            from verdant.plans.words import labelled_window_lines
+            writer = (labelled_window_lines(counts, args.label).select("line").writeStream
+                      .format("console").option("truncate", "false"))
+        else:
+            writer = counts.writeStream.format("parquet").option("path", args.out)
+        (writer.outputMode("append").option("checkpointLocation", args.checkpoint)
          .trigger(processingTime="2 seconds").start().awaitTermination())
     elif args.job == "capture":
         from verdant.sources.streams import socket_lines
