@@ -29,8 +29,8 @@ def test_matches_sql(spark, request, folder, name, job, sql):
 
 
 def _orders(spark):
-    # Edge rows: an id and a sum beyond 16 bits, a key differing in case,
-    # a product with two vendors, a vendor with no orders, null customer/quantity.
+    # Order rows made up for the test: an id and a sum beyond 16 bits, a key
+    # differing in case, a product with two vendors, null customer/quantity.
     rows = [
         (1, "North", "Pen", "2024/01/02", 30000, 1.5, "Bulk:Rush"),
         (2, "North", "Ink", "2024/01/03", 30000, 2.5, ""),
@@ -45,6 +45,7 @@ def _orders(spark):
 
 
 def _vendors(spark):
+    # vendor rows made up for the test, with a vendor that has no orders
     rows = [("Pen", "Quill"), ("Ink", "Quill"), ("Pad", "Leaf"), ("Pad", "Reed"), ("Clip", "Wire")]
     return spark.createDataFrame(rows, "product string, vendor string")
 

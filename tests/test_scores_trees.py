@@ -48,6 +48,7 @@ def test_student_average_lines_match_sql(spark, sf001):
 
 
 def _edge_scores(spark):
+    # score rows made up for the test: a tie, case and blank variants, a dotless i, nulls
     rows = [("Ada", "Physics", 0.5, 2.5), ("Ben", "Physics", 1.0, 2.0), ("Cy", "PHYSICS", 0.25, 1.0),
             ("Ada", "Art", 0.5, 1.0), ("Ada", "Art", 0.5, 1.0), ("Ben", "Art", 0.75, 1.25),
             ("Dee", "physıcs", 1.0, 1.0), ("Eve", " Physics", 1.0, 1.0), ("Fay", "Physics", None, 1.0),

@@ -42,6 +42,7 @@ def test_batch_windows_match_sql(spark, sf001, name, fn, sql):
 
 
 def _fixture_lines(spark):
+    # text lines made up for the test
     t0 = dt.datetime(2024, 1, 1)
     rows = [(1, t0, "To be, or not to BE"), (2, t0 + dt.timedelta(seconds=5), "--"),
             (3, t0 + dt.timedelta(seconds=9, microseconds=999000), "be"),
