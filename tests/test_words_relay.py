@@ -85,7 +85,9 @@ def test_frequent_words_guarantees(spark, sf001):
     assert all(counts[w] >= (0.001 - 0.0001) * n and abs(got[w] - counts[w]) <= 0.0001 * n for w in got)
 
 
-def test_payload_text_round_trip(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_payload_text_round_trip(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     got = relay.payload_text_job(spark, sf001).toPandas()
     src = pd.read_parquet(os.path.join(sf001, "relay_messages.parquet"))
     src = src[src.value.notna()]
@@ -96,7 +98,9 @@ def test_payload_text_round_trip(spark, sf001):
         assert text == exp[(t, p, o)] and bytes(data) == text.encode("utf-8")
 
 
-def test_invalid_payloads(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_invalid_payloads(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     got = {(r.topic, r.partition, r.offset): (r.n_bytes, r.replacements)
            for r in relay.invalid_utf8_payloads_job(spark, sf001).collect()}
     src = pd.read_parquet(os.path.join(sf001, "relay_messages.parquet"))
