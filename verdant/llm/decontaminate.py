@@ -51,9 +51,11 @@ def _fingerprints(tokens: Column) -> Column:
 
 def _runs(tokens: Column, lengths: list[int]) -> Column:
     """(position, hash) of every run of each of the given lengths."""
-    return _let(tokens, lambda w: F.flatten(F.array(*[
-        F.transform(_starts(F.size(w), n), lambda i, n=n: F.struct(
-            i.alias("at"), F.xxhash64(F.lit(n), F.slice(w, i, n)).alias("hash"))) for n in lengths])))
+    def runs(w: Column, n: int) -> Column:
+        return F.transform(_starts(F.size(w), n), lambda i: F.struct(
+            i.alias("at"), F.xxhash64(F.lit(n), F.slice(w, i, n)).alias("hash")))
+
+    return _let(tokens, lambda w: F.flatten(F.array(*[runs(w, n) for n in lengths])))
 
 
 def _pairs(documents: DataFrame, items: DataFrame, marks) -> DataFrame:
