@@ -15,6 +15,8 @@ from verdant.llm.tables import read_corpus
 
 SPAN, GRAM = 10, 5
 WINDOW = SPAN - GRAM + 1
+# Bits that hold a word's place: more than the words of the longest possible string.
+_PLACE = (1 << 28) - 1
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -39,11 +41,13 @@ def _starts(n: Column, length) -> Column:
 def _fingerprints(tokens: Column) -> Column:
     """Kept (position, hash) of a word array: the smallest hash of each window."""
     def pick(hashes: Column) -> Column:
-        def least(i: Column) -> Column:
-            part = F.slice(hashes, i, WINDOW)
-            return _let(F.array_min(part), lambda m: F.struct(
-                (i + F.array_position(part, m).cast("int") - 1).alias("at"), m.alias("hash")))
-        return F.array_distinct(F.transform(_starts(F.size(hashes), WINDOW), least))
+        # the place stands in the low bits, so that one minimum gives both
+        placed = F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(~_PLACE)).bitwiseOR(i.cast("long")))
+        least = _let(placed, lambda p: F.transform(
+            _starts(F.size(p), WINDOW), lambda i: F.array_min(F.slice(p, i, WINDOW))))
+        return F.transform(F.array_distinct(least), lambda m: _let(
+            m.bitwiseAND(F.lit(_PLACE)).cast("int"), lambda at: F.struct(
+                (at + 1).alias("at"), F.get(hashes, at).alias("hash"))))
 
     return _let(tokens, lambda w: _let(
         F.transform(_starts(F.size(w), GRAM), lambda i: F.xxhash64(F.slice(w, i, GRAM))), pick))
