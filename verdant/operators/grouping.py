@@ -49,23 +49,3 @@ def id_versions(df: DataFrame, id_column: str, columns: Sequence[str]) -> DataFr
     return (per_content.groupBy(id_column)
             .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("rows") >= 2))
-
-
-def spread_small_input(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spread rows over all cores when the input has fewer partitions than cores.
-
-    A small or unsplittable input (one Parquet row group, a gzip file) is
-    read by a single task; for CPU-heavy per-row work (tokenising, parsing
-    CSV lines) a hash exchange on the rows' unique ``keys`` lets every core
-    take part. An input that already has enough partitions, as any large
-    table does, is returned unchanged, so no shuffle is added at scale.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without direct access to the context (Spark Connect)
-        return df
-    if partitions >= target:
-        return df
-    return df.repartition(target, *keys)

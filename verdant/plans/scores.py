@@ -101,10 +101,10 @@ def top_student_per_subject(scores: DataFrame) -> DataFrame:
 def subject_top_ties(scores: DataFrame) -> DataFrame:
     """Every student sharing a subject's top total, with their rows at the top."""
     known = with_total(scores).where(F.col("total_score").isNotNull())
-    top = top_per_group(known.select("subject", "student", "total_score"), ["subject"],
-                        [F.col("total_score").desc()], ties=True)
-    return (top.groupBy("subject", "student", "total_score")
-            .agg(F.count(F.lit(1)).alias("rows_at_top"))
+    best = known.groupBy("subject").agg(F.max("total_score").alias("total_score"))
+    # counted per student before the join, so that ties never meet in one task
+    per_student = (known.groupBy("subject", "student", "total_score").agg(F.count(F.lit(1)).alias("rows_at_top")))
+    return (per_student.join(best, ["subject", "total_score"])
             .select("subject", "student", "total_score", "rows_at_top"))
 
 

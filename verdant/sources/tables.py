@@ -100,15 +100,12 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = REPLAY_FILES_PER_TRIGGER) -> DataFrame:
     """Read a table as a file stream: every new Parquet file is new input.
 
-    A table stored as a single file is read by pointing the stream at the
-    folder and filtering on that file name; a table stored as a folder of
-    part files is streamed file by file, ``max_files_per_trigger`` at a time.
+    The last letter of the path is written as a pattern, which Spark resolves in
+    whatever store holds the table; a single file and a folder of part files then
+    read alike, ``max_files_per_trigger`` files at a time.
     """
-    path = table_path(folder, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path) or "://" in path:
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
-        os.path.dirname(path))
+    path = table_path(folder, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
