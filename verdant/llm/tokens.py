@@ -24,9 +24,14 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-@lru_cache(maxsize=4)
 def encoder(path: str) -> Callable[[str], np.ndarray]:
-    """The function from text to token ids of a vocabulary file in JSON.
+    """The function from text to token ids of a vocabulary file in JSON."""
+    return encoding(path).encode_to_numpy
+
+
+@lru_cache(maxsize=4)
+def encoding(path: str) -> tiktoken.Encoding:
+    """The encoding of a vocabulary file in JSON.
 
     Merges are applied in the order of the ids, as such vocabularies number them.
     Names of special tokens inside a text are ordinary text.
@@ -37,4 +42,4 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
     byte = _byte_of_character()
     ranks = {bytes(map(byte.__getitem__, token)): i
              for token, i in stored["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
+    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
