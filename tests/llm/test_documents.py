@@ -197,7 +197,7 @@ def test_personal_data(spark):
     rng = np.random.default_rng(6)
     filler = [" ".join(f"w{i}" for i in rng.integers(0, 400, 8)).translate(str.maketrans("0123456789", "abcdefghij")) for _ in range(900)]
     texts = [f"{f} user{i % 300}@mail.example" for i, f in enumerate(filler)]
-    texts[:6] = [f"{f} thegardener me@home.example" for f in filler[:6]]
+    texts[:3] = [f"{f} thegardener me@home.example" for f in filler[:3]]
     frame = spark.createDataFrame([*enumerate(texts), (9999, "ask thegardener now")], COLUMNS)
     found = private.personal_data(frame).where("doc_id = 9999").first().spans
     assert [s.value for s in found] == ["thegardener"]
