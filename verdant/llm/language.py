@@ -111,8 +111,8 @@ def fit(grams: list[np.ndarray], languages: list[str], epochs: int = 6, rate: fl
     scale = scales[int(np.argmin(loss))]
     p = _softmax(logits * scale)
     right = p.max(axis=1)[p.argmax(axis=1) == label[held]]
-    # never above one half, so that a clear winner always stays
-    threshold = min(0.5, float(np.quantile(right, REJECTED_SHARE))) if len(right) else 0.5
+    # a text in two known languages has a top score near one half and is no reason to reject
+    threshold = min(1 / 3, float(np.quantile(right, REJECTED_SHARE))) if len(right) else 1 / 3
     return LanguageModel(names, (embed @ out * scale).astype(np.float32), bias * scale, threshold)
 
 
