@@ -52,6 +52,17 @@ def test_null_score_fails_strict_read(spark, sf001, scratch):
         read_csv_strict(spark, f"{scratch}/s.csv", lc.SCORES)
 
 
+def test_empty_numbers_read_as_null_where_allowed(spark, sf001, scratch):
+    rows = read_table(spark, sf001, "sales_orders")
+    assert rows.where("rate is null").count() > 0
+    write_csv(rows, f"{scratch}/sales_orders.csv")
+    vendors = read_table(spark, sf001, "product_vendors")
+    write_csv(vendors, f"{scratch}/product_vendor.csv")
+    got = sales.vendor_quantities_from_csv_folder(spark, scratch, empty_numbers=True)
+    exp = sales.vendor_quantities(rows.fillna("", subset=["customer"]), vendors)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, exp.collect()), key=repr)
+
+
 def test_orders_and_vendors_folder(spark, sf001, scratch):
     orders = read_table(spark, sf001, "sales_orders").dropna(subset=["order_id", "quantity", "rate"])
     vendors = read_table(spark, sf001, "product_vendors")

@@ -224,6 +224,33 @@ def test_strict_load_write_matches_lazy_outputs(spark, sf001, scratch):
         assert sorted(map(tuple, written.collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_load_jobs_write_all_their_tables(spark, sf001, scratch, expected):
+    for kind, job in [("sales_orders", landing.sales_orders_csv_load_job),
+                      ("student_scores", landing.student_scores_csv_load_job), ("trees", landing.trees_csv_load_job)]:
+        out = f"{scratch}/load-{kind}"
+        rows = job(spark, sf001, out)
+        assert spark.read.parquet(f"{out}/{kind}").count() == rows.count()
+        bad = expected[(expected.kind == kind) & expected.fault.notna()]
+        rejected = {tuple(r) for r in spark.read.parquet(f"{out}/{kind}_rejected_files").collect()}
+        assert rejected == set(bad.groupby("file_name").line_no.min().items())
+
+
+def test_quarantine_jobs_write_good_and_bad_lines(spark, sf001, scratch, expected):
+    for kind, job in [("sales_orders", landing.sales_orders_csv_quarantine_job),
+                      ("student_scores", landing.student_scores_csv_quarantine_job),
+                      ("sales_orders", landing.vendor_quantities_from_csv_job)]:
+        out = f"{scratch}/{job.__name__}"
+        job(spark, sf001, out)
+        lines = expected[(expected.kind == kind) & ~expected.is_header]
+        assert spark.read.parquet(f"{out}/{kind}").count() == lines.fault.isna().sum()
+        assert spark.read.parquet(f"{out}/{kind}_quarantine").count() == lines.fault.notna().sum()
+
+
+def test_landed_tree_inventory_writes_the_count(spark, sf001, scratch):
+    listing = landing.tree_inventory_from_csv_job(spark, sf001, scratch + "/trees")
+    assert spark.read.parquet(scratch + "/trees/count").first().row_count == listing.count() > 0
+
+
 def test_quarantining_write_keeps_good_lines(spark, sf001, scratch):
     load = lc.strict_load(landing._csv_files(spark, sf001), lc.ORDERS)
     load.write(scratch, keep_good_lines=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_matches_sql
 from verdant.functions.floats import float_text
-from verdant.plans import scores, trees
+from verdant.plans import sales, scores, trees
 
 CASES = [
     ("student_totals", scores.student_totals_job, scores.STUDENT_TOTALS_SQL, None),
@@ -91,10 +91,7 @@ def test_float_text_is_shortest(spark):
     for v, t in zip(vals, got):
         exp = np.format_float_positional(np.float32(v), unique=True)
         exp = exp + "0" if exp.endswith(".") else exp
-        assert np.float32(t) == v and "." in t and "E" not in t
-        assert len(t.rstrip("0")) <= len(exp.rstrip("0")) + (0 if v < 1e7 else 12), (v, t, exp)
-        if v < 1e7:
-            assert t == exp, (v, t, exp)
+        assert t == exp, (v, t, exp)
 
 
 def test_tuple_lines(spark):
@@ -105,6 +102,21 @@ def test_tuple_lines(spark):
     assert top["Physics"] == "(Ada,Physics,3.0)" and top["Chem"] == "(Gus,Chem,null)"
 
 
+def test_line_jobs_write_their_lines(spark, sf001, scratch):
+    for job in (scores.student_total_lines_job, scores.top_student_lines_job, sales.vendor_quantity_lines_job):
+        out = f"{scratch}/{job.__name__}"
+        lines = job(spark, sf001, out)
+        assert not lines.isEmpty()
+        # a name may hold a line break
+        expected = sorted(part for r in lines.collect() for part in r.line.split("\n"))
+        assert sorted(r.value for r in spark.read.text(out, lineSep="\n").collect()) == expected
+
+
+def test_tree_inventory_job_writes_the_count(spark, sf001, scratch):
+    listing = trees.tree_inventory_job(spark, sf001, scratch + "/trees")
+    assert spark.read.parquet(scratch + "/trees/count").first().row_count == listing.count() > 0
+
+
 def test_student_analysis_outputs_agree(spark, sf001, scratch):
     out = f"{scratch}/analysis"
     run = scores.student_analysis(spark, sf001, out)
@@ -134,8 +146,8 @@ def test_tree_counts_and_listing(spark):
     assert trees.collection_count(trees.tree_names(df)).first().row_count == 4
     empty = trees.name_list(spark, [])
     assert tuple(trees.collection_count(empty).first()) == (0, " '|`'|` Tree Count: 0")
-    listed = trees.name_list(spark, ["Mango", "Coconut", "Guava", "Neem", "Neem", None, ""])
-    assert trees.collection_count(listed).first().row_count == 7
+    listed = trees.name_list(spark, [row[5] for row in rows] + [None, ""])
+    assert trees.collection_count(listed).first().row_count == 6
     assert {tuple(r) for r in trees.tree_resurveys(df).collect()} == {("007", 2, 1)}
 
 

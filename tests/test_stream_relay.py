@@ -55,6 +55,31 @@ def test_relay_to_folder_exactly_once_across_restarts(spark, sf001, scratch):
     assert sorted(bytes(r.data) for r in got.collect()) == _delivered_expected(sf001)
 
 
+def test_rehearsed_failure_still_delivers_every_payload(spark, sf001, monkeypatch):
+    restarts = []
+    run = relay.run_with_recovery
+    monkeypatch.setattr(relay, "run_with_recovery", lambda start: restarts.append(run(start)))
+    got = relay.relay_restart_recovery_job(spark, sf001).collect()
+    assert restarts == [1]
+    assert sorted(bytes(r.data) for r in got) == _delivered_expected(sf001)
+
+
+def test_settings_choose_the_partition_key(spark, sf001, scratch):
+    settings = relay.table_settings(sf001, f"{scratch}/t", f"{scratch}/ck")
+    settings["targets"][0]["partition_key"] = "payload_hash"
+    relay.route(spark, settings, "TreesConsumer", "TreesProducer", available_now=True).awaitTermination()
+    got = spark.read.parquet(f"{scratch}/t")
+    assert got.select("partition_key").distinct().count() > 0.9 * got.select("data").distinct().count()
+
+
+def test_kinesis_options_reach_the_client():
+    # a made-up profile and address for the test
+    session, client = relay.client_arguments(
+        {"region": "eu-west-1", "profile": "made-up", "endpoint": "https://kinesis.invalid", "stream": "s"})
+    assert session == {"region_name": "eu-west-1", "profile_name": "made-up"}
+    assert client == {"endpoint_url": "https://kinesis.invalid"}
+
+
 def _stub_factory(folder, fail_first_calls=0, always_reject=False):
     """A stand-in Kinesis client for the test: records land in files of ``folder``."""
     def factory(options):

@@ -5,7 +5,8 @@ that reads back as the same float, with at least one fractional digit:
 ``3.0``, ``3.8200002``, ``2.5975``. Spark's own cast gives exactly that in
 plain notation; for very small or very large values it switches to
 scientific notation (``4.802028E-4``), which this module rewrites as a plain
-decimal (``0.0004802028``) with the same digits.
+decimal (``0.0004802028``) with the same digits. From 10^7 up some Java versions
+print more digits than needed, so those values are rounded here.
 """
 
 from __future__ import annotations
@@ -14,10 +15,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _rounded(col: Column) -> Column:
+    """A float in scientific notation with the fewest digits that read back as the same float."""
+    texts = [F.format_string(f"%.{digits}e", col.cast("double")) for digits in (5, 6, 7, 8)]
+    shortest = F.coalesce(*[F.when(t.cast("float") == col, t) for t in texts])
+    return F.regexp_replace(shortest, r"e\+0?", "E")
+
+
 def float_text(value: Column | str) -> Column:
     """Shortest round-tripping decimal text of a float column; null stays null."""
     col = F.col(value) if isinstance(value, str) else value
-    raw = col.cast("float").cast("string")
+    col = col.cast("float")
+    raw = F.when(F.abs(col) >= 1e7, _rounded(col)).otherwise(col.cast("string"))
     mantissa = F.regexp_extract(raw, r"^(-?)(\d)\.(\d+)E(-?\d+)$", 0)
     sign = F.regexp_extract(raw, r"^(-?)\d\.\d+E-?\d+$", 1)
     lead = F.regexp_extract(raw, r"^-?(\d)\.\d+E-?\d+$", 1)

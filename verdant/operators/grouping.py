@@ -41,11 +41,18 @@ def duplicate_groups(df: DataFrame, columns: Sequence[str], count_name: str = "c
 def id_versions(df: DataFrame, id_column: str, columns: Sequence[str]) -> DataFrame:
     """Ids seen in two or more rows, with ``rows`` and distinct ``versions``.
 
-    Two aggregation levels, both with map-side partial results: first per
-    distinct row content, then per id. ``versions`` compares whole rows with
-    null equal to null; 1 means the id only has exact repeats.
+    Two aggregation levels, both with map-side partial results: first per id and
+    row content, then per id. A row's content travels as its SHA-256, so the
+    shuffle carries 32 bytes of it, however wide the row. ``versions`` compares
+    whole rows with null equal to null; 1 means the id only has exact repeats.
     """
-    per_content = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    # adding 0.0 turns the negative zero into the usual one, as grouping does
+    values = [(F.col(c) + F.lit(0.0).cast(t)).alias(c) if t in ("float", "double") else F.col(c)
+              for c, t in df.select(*columns).dtypes]
+    # JSON leaves nulls out and names all other fields, so different rows give different texts
+    content = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    per_content = (df.select(id_column, content.alias("_content"))
+                   .groupBy(id_column, "_content").agg(F.count(F.lit(1)).alias("_n")))
     return (per_content.groupBy(id_column)
             .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("rows") >= 2))

@@ -9,9 +9,9 @@ in :mod:`verdant.sources.landed_csv`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from verdant.plans import sales, scores, trees
+from verdant.session import run_folder
 from verdant.sources import landed_csv as lc
 from verdant.sources.tables import read_table
 
@@ -20,29 +20,41 @@ def _csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "csv_files")
 
 
-def sales_orders_csv_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed order rows from landed order files that hold no bad line."""
-    return lc.strict_load(_csv_files(spark, folder), lc.ORDERS).rows
+def load(csv_files: DataFrame, kind: lc.CsvKind, out: str | None = None,
+         keep_good_lines: bool = False) -> lc.LoadedTables:
+    """Write the tables of a load of one kind of file under ``out``, and return them.
 
+    They are the typed rows, the rejected files with their first bad line, and the
+    bad lines with their fault; see :meth:`StrictLoad.write`. ``out`` defaults to a
+    new folder under the session's checkpoint root.
+    """
+    return lc.strict_load(csv_files, kind).write(
+        out or run_folder(csv_files.sparkSession, f"{kind.name}_load"), keep_good_lines=keep_good_lines)
 
-def sales_orders_csv_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bad line of the landed order files with its fault."""
-    return lc.strict_load(_csv_files(spark, folder), lc.ORDERS).quarantine
 
+def sales_orders_csv_load_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load landed order files that hold no bad line; returns the typed rows."""
+    return load(_csv_files(spark, folder), lc.ORDERS, out).rows
 
-def student_scores_csv_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed score rows from landed score files that hold no bad line."""
-    return lc.strict_load(_csv_files(spark, folder), lc.SCORES).rows
 
+def sales_orders_csv_quarantine_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the good lines of all landed order files; returns the bad ones with their fault."""
+    return load(_csv_files(spark, folder), lc.ORDERS, out, keep_good_lines=True).quarantine
 
-def student_scores_csv_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bad line of the landed score files with its fault."""
-    return lc.strict_load(_csv_files(spark, folder), lc.SCORES).quarantine
 
+def student_scores_csv_load_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load landed score files that hold no bad line; returns the typed rows."""
+    return load(_csv_files(spark, folder), lc.SCORES, out).rows
 
-def trees_csv_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The 14 text fields of every line of landed tree files without a bad line."""
-    return lc.strict_load(_csv_files(spark, folder), lc.TREES).rows
+
+def student_scores_csv_quarantine_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the good lines of all landed score files; returns the bad ones with their fault."""
+    return load(_csv_files(spark, folder), lc.SCORES, out, keep_good_lines=True).quarantine
+
+
+def trees_csv_load_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load landed tree files without a bad line; returns the 14 text fields of every line."""
+    return load(_csv_files(spark, folder), lc.TREES, out).rows
 
 
 def csv_file_validation_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,16 +67,10 @@ def csv_fault_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return lc.fault_counts(_csv_files(spark, folder))
 
 
-def vendor_quantities_from_csv(csv_files: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Customer-vendor totals over the good lines of landed order files."""
-    orders = lc.strict_load(csv_files, lc.ORDERS).good_rows
-    return sales.vendor_quantities(orders, vendors)
-
-
-def vendor_quantities_from_csv_job(spark: SparkSession, folder: str) -> DataFrame:
-    """``vendor_quantities_from_csv`` over the tables of ``folder``."""
-    return vendor_quantities_from_csv(_csv_files(spark, folder),
-                                      read_table(spark, folder, "product_vendors"))
+def vendor_quantities_from_csv_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Customer-vendor totals over the good lines of landed order files; bad ones are quarantined."""
+    orders = load(_csv_files(spark, folder), lc.ORDERS, out, keep_good_lines=True).rows
+    return sales.vendor_quantities(orders, read_table(spark, folder, "product_vendors"))
 
 
 def student_totals_from_csv(csv_files: DataFrame) -> DataFrame:
@@ -79,22 +85,11 @@ def student_totals_from_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     return student_totals_from_csv(_csv_files(spark, folder))
 
 
-def tree_inventory_from_csv(csv_files: DataFrame) -> trees.TreeInventory:
-    """Id, common name, age and address per good tree line, and their count."""
-    rows = lc.strict_load(csv_files, lc.TREES).good_rows
-    listing = rows.select("file_name", "line_no", *trees.INVENTORY_COLUMNS)
-    return trees.TreeInventory(listing, trees.row_count(listing))
-
-
-def tree_inventory_from_csv_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The tree listing from landed tree files of ``folder``."""
-    return tree_inventory_from_csv(_csv_files(spark, folder)).listing
-
-
-def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed files of any kind that a strict read rejects, with the first bad line."""
-    return (lc.file_status(_csv_files(spark, folder)).where(~F.col("accepted"))
-            .select("file_name", "kind", "first_bad_line"))
+def tree_inventory_from_csv_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write id, common name, age and address per good landed tree line, and their count; returns the listing."""
+    rows = lc.strict_load(_csv_files(spark, folder), lc.TREES).good_rows
+    return trees.write_inventory(rows.select("file_name", "line_no", *trees.INVENTORY_COLUMNS),
+                                 out or run_folder(spark, "landed_tree_inventory")).listing
 
 
 # The same results stated in SQL over the tables, used to check the jobs ----

@@ -15,13 +15,15 @@ rows is collapsed map-side by that partial aggregation.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.functions.render import tuple_line
 from verdant.operators.grouping import id_versions, top_per_group
 from verdant.operators.joins import exact_join, unmatched
-from verdant.session import run_folder
+from verdant.sources.lines import with_text_folder
 from verdant.sources.tables import SALES_ORDERS, read_table
 
 
@@ -115,11 +117,6 @@ def unmatched_product_near_matches(orders: DataFrame, vendors: DataFrame) -> Dat
             .select("product", "vendor_product", "order_lines"))
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write a one-column ``line`` DataFrame as a text folder."""
-    lines.select("line").write.mode("errorifexists").text(path)
-
-
 # Jobs over a data folder ---------------------------------------------------
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,9 +177,8 @@ def vendor_quantity_lines_job(spark: SparkSession, folder: str, out: str | None
 
     ``out`` defaults to a new folder under the session's checkpoint root.
     """
-    lines = vendor_quantity_lines(_orders(spark, folder), _vendors(spark, folder))
-    write_lines(lines, out or run_folder(spark, "vendor_quantity_lines"))
-    return lines
+    return with_text_folder(vendor_quantity_lines(_orders(spark, folder), _vendors(spark, folder)),
+                            "vendor_quantity_lines", out)
 
 
 # The same results stated in SQL over the tables, used to check the jobs ----
@@ -252,15 +248,17 @@ FROM (
 
 def vendor_quantities_from_csv_folder(spark: SparkSession, data_folder: str,
                                       orders_file: str = "sales_orders.csv",
-                                      vendors_file: str = "product_vendor.csv") -> DataFrame:
+                                      vendors_file: str = "product_vendor.csv",
+                                      empty_numbers: bool = False) -> DataFrame:
     """Customer-vendor totals over the order and vendor CSV files of a data folder.
 
     Both files are read strictly by position with their fixed types (header
-    skipped); a file with a bad line fails the job.
+    skipped); a file with a bad line fails the job. With ``empty_numbers`` an
+    empty number reads as null and is no fault.
     """
     from verdant.sources import landed_csv as lc
     from verdant.sources.csv_folder import VENDORS, read_csv_strict
-    orders = read_csv_strict(spark, f"{data_folder}/{orders_file}", lc.ORDERS)
+    orders = read_csv_strict(spark, f"{data_folder}/{orders_file}", replace(lc.ORDERS, empty_numbers=empty_numbers))
     vendors = read_csv_strict(spark, f"{data_folder}/{vendors_file}", VENDORS)
     return vendor_quantities(orders, vendors)
 

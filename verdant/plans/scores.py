@@ -17,7 +17,7 @@ window that Spark cuts to the local leaders before the shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,8 @@ from verdant.functions.floats import float_text
 from verdant.functions.render import tuple_line
 from verdant.operators.grouping import duplicate_groups, top_per_group
 from verdant.session import run_folder
-from verdant.sources.tables import read_table
+from verdant.sources.lines import with_text_folder
+from verdant.sources.tables import read_table, stored
 
 SCORE_COLUMNS = ["student", "subject", "class_score", "test_score"]
 
@@ -199,16 +200,12 @@ def duplicate_score_rows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def student_total_lines_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write every assessment line to a text folder and return the lines."""
-    lines = student_total_lines(_scores(spark, folder))
-    lines.write.text(out or run_folder(spark, "student_total_lines"))
-    return lines
+    return with_text_folder(student_total_lines(_scores(spark, folder)), "student_total_lines", out)
 
 
 def top_student_lines_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write each subject's top-scorer line to a text folder and return them."""
-    lines = top_student_lines(_scores(spark, folder))
-    lines.select("line").write.text(out or run_folder(spark, "top_student_lines"))
-    return lines
+    return with_text_folder(top_student_lines(_scores(spark, folder)), "top_student_lines", out)
 
 
 @dataclass
@@ -231,10 +228,12 @@ def student_analysis(spark: SparkSession, folder: str, out: str | None = None,
     written beside it as Parquet tables (the report also as text lines in
     ``out/subject_report_lines``).
     """
-    out = out or run_folder(spark, "student_analysis")
-    totals_path = f"{out}/totals"
-    student_totals(_scores(spark, folder)).write.parquet(totals_path)
-    totals = spark.read.parquet(totals_path)
+    return analyse(_scores(spark, folder), out or run_folder(spark, "student_analysis"), subject)
+
+
+def analyse(scores: DataFrame, out: str, subject: str = "physics") -> StudentAnalysis:
+    """The four outputs of the score job for ``scores``, written under ``out``."""
+    totals = stored(student_totals(scores), f"{out}/totals")
     report = subject_report(totals, subject)
     averages = student_averages(totals)
     top = top_student_per_subject(totals)
@@ -338,23 +337,15 @@ FROM ({TOP_STUDENT_PER_SUBJECT_SQL})
 
 def student_analysis_from_csv(spark: SparkSession, data_folder: str, out: str,
                               subject: str = "physics",
-                              file_name: str = "student_scores.csv") -> StudentAnalysis:
+                              file_name: str = "student_scores.csv",
+                              empty_numbers: bool = False) -> StudentAnalysis:
     """The whole score job over ``data_folder/student_scores.csv`` (a file or folder).
 
     The CSV is read strictly (header skipped, four fields by position, both
-    scores decimal numbers); a file with a bad line fails the job.
+    scores decimal numbers); a file with a bad line fails the job. With
+    ``empty_numbers`` an empty score reads as null and is no fault.
     """
     from verdant.sources import landed_csv as lc
     from verdant.sources.csv_folder import read_csv_strict
-    rows = read_csv_strict(spark, f"{data_folder}/{file_name}", lc.SCORES)
-    totals_path = f"{out}/totals"
-    student_totals(rows).write.parquet(totals_path)
-    totals = spark.read.parquet(totals_path)
-    report = subject_report(totals, subject)
-    averages = student_averages(totals)
-    top = top_student_per_subject(totals)
-    report.write.parquet(f"{out}/subject_report")
-    report.select("line").where(F.col("line").isNotNull()).write.text(f"{out}/subject_report_lines")
-    averages.write.parquet(f"{out}/averages")
-    top.write.parquet(f"{out}/top_scorers")
-    return StudentAnalysis(totals, report, averages, top, out)
+    rows = read_csv_strict(spark, f"{data_folder}/{file_name}", replace(lc.SCORES, empty_numbers=empty_numbers))
+    return analyse(rows, out, subject)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.operators.grouping import id_versions
-from verdant.sources.tables import TREE_COLUMNS, read_table
+from verdant.session import run_folder
+from verdant.sources.tables import TREE_COLUMNS, read_table, stored
 
 INVENTORY_COLUMNS = ["tree_id", "common_name", "age_desc", "address"]
 
@@ -80,9 +81,15 @@ def _trees(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "trees")
 
 
-def tree_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The inventory listing over the survey of ``folder``."""
-    return tree_inventory(_trees(spark, folder)).listing
+def write_inventory(listing: DataFrame, out: str) -> TreeInventory:
+    """Write a listing to ``out/listing`` and its row count to ``out/count``; returns both as written."""
+    listing = stored(listing, f"{out}/listing")
+    return TreeInventory(listing, stored(tree_count(listing), f"{out}/count"))
+
+
+def tree_inventory_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the inventory listing of ``folder`` and the number of trees read; returns the listing."""
+    return write_inventory(tree_listing(_trees(spark, folder)), out or run_folder(spark, "tree_inventory")).listing
 
 
 def tree_count_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading CSV files from a folder strictly, and writing CSV and text outputs.
+"""Reading CSV files from a folder strictly, and writing CSV files.
 
 Files are first read as numbered physical lines, ``(file_name, line_no,
 line)``, the same layout as the landing table, and then go through the
@@ -60,8 +60,10 @@ def read_csv_strict(spark: SparkSession, path: str, kind: lc.CsvKind) -> DataFra
     bad = load.rejected.orderBy("file_name").limit(20).collect()
     if bad:
         listing = ", ".join(f"{r.file_name} (line {r.first_bad_line})" for r in bad)
-        raise RejectedFiles(f"bad lines in {kind.name} files: {listing}")
-    return load.rows.drop("file_name", "line_no")
+        more = load.rejected.count() - len(bad)
+        raise RejectedFiles(f"bad lines in {len(bad) + more} {kind.name} files: {listing}"
+                            + (f" and {more} more" if more else ""))
+    return load.good_rows.drop("file_name", "line_no")
 
 
 def write_csv(df: DataFrame, path: str, header: list[str] | None = None,
@@ -78,8 +80,3 @@ def write_csv(df: DataFrame, path: str, header: list[str] | None = None,
      .option("escape", '"').option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
-
-
-def write_text_lines(lines: DataFrame, path: str) -> None:
-    """Write a one-column ``line`` DataFrame as text files, one record per line."""
-    lines.select("line").write.mode("errorifexists").text(path)

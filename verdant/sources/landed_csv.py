@@ -58,6 +58,8 @@ class CsvKind:
     numbers: dict[str, str] = field(default_factory=dict)
     header: bool = True
     check_range: bool = True
+    # An empty number reads as null instead of being a fault.
+    empty_numbers: bool = False
 
     @property
     def prefix(self) -> str:
@@ -160,8 +162,12 @@ def _fault(kind: CsvKind, line: Column, raw: Column, numbers: Column) -> Column:
         any_empty = F.lit(False)
         all_ok = F.lit(True)
         for text, t in texts:
-            any_empty = any_empty | (text == "")
-            all_ok = all_ok & _number_ok(text, t, kind.check_range)
+            ok = _number_ok(text, t, kind.check_range)
+            if kind.empty_numbers:
+                ok = (text == "") | ok
+            else:
+                any_empty = any_empty | (text == "")
+            all_ok = all_ok & ok
         fault = fault.when(any_empty, F.lit("empty_number")).when(~all_ok, F.lit("bad_number"))
     return fault
 
@@ -228,6 +234,8 @@ def _typed_columns(raw: Column, kind: CsvKind) -> list[Column]:
     for i, name in enumerate(kind.columns):
         value = unquote(field_at(raw, i))
         if name in kind.numbers:
+            if kind.empty_numbers:
+                value = F.nullif(value, F.lit(""))
             value = value.cast(kind.numbers[name])
         cols.append(value.alias(name))
     return cols
@@ -275,6 +283,15 @@ def file_status(csv_files: DataFrame, kinds: list[CsvKind] | None = None) -> Dat
             .select("file_name", "kind", "data_lines", "bad_lines", "first_bad_line", "accepted"))
 
 
+@dataclass
+class LoadedTables:
+    """The tables that a load wrote: typed rows, rejected files and bad lines."""
+
+    rows: DataFrame
+    rejected: DataFrame
+    quarantine: DataFrame
+
+
 @dataclass
 class StrictLoad:
     """Outcome of a strict read of one kind of landed file.
@@ -292,8 +309,8 @@ class StrictLoad:
     quarantine: DataFrame
     checked: DataFrame | None = None
 
-    def write(self, folder: str, mode: str = "errorifexists", keep_good_lines: bool = False) -> None:
-        """Write the typed table, rejected files and quarantined lines.
+    def write(self, folder: str, mode: str = "errorifexists", keep_good_lines: bool = False) -> LoadedTables:
+        """Write the typed table, rejected files and quarantined lines; return them as written.
 
         The typed table ``folder/<kind>`` holds the lines of files without a
         bad line (a strict load) or, with ``keep_good_lines``, every good
@@ -305,16 +322,19 @@ class StrictLoad:
         """
         name = self.kind.name
         staged = f"{folder}/{name}_checked"
-        self.checked.write.mode(mode).parquet(staged)
-        checked = self.checked.sparkSession.read.parquet(staged)
+
+        def table(df: DataFrame, path: str) -> DataFrame:
+            df.write.mode(mode).parquet(path)
+            return df.sparkSession.read.schema(df.schema).parquet(path)
+
+        checked = table(self.checked, staged)
         rejected = (checked.where(F.col("fault").isNotNull())
                     .groupBy("file_name").agg(F.min("line_no").alias("first_bad_line")))
         rows = typed_rows(checked, self.kind)
         if not keep_good_lines:
             rows = rows.join(rejected.select("file_name"), "file_name", "left_anti")
-        rows.write.mode(mode).parquet(f"{folder}/{name}")
-        rejected.write.mode(mode).parquet(f"{folder}/{name}_rejected_files")
-        quarantine(checked).write.mode(mode).parquet(f"{folder}/{name}_quarantine")
+        return LoadedTables(table(rows, f"{folder}/{name}"), table(rejected, f"{folder}/{name}_rejected_files"),
+                            table(quarantine(checked), f"{folder}/{name}_quarantine"))
 
 
 def strict_load(csv_files: DataFrame, kind: CsvKind) -> StrictLoad:

@@ -91,6 +91,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` as Parquet and read back, so that no later use computes it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Files per micro-batch when a table is replayed as a stream: bounds the size
 # of one batch (and of its state-store update) when a table has many files.
 REPLAY_FILES_PER_TRIGGER = 64

@@ -8,9 +8,12 @@ loaded from JSON)::
       "sources": [{"name": "TreesConsumer", "format": "kafka", "topic": "trees",
                    "options": {"bootstrap.servers": "..."}}],
       "targets": [{"name": "TreesProducer", "format": "kinesis",
-                   "stream": "tree-updates", "options": {"region": "eu-west-1"}}],
+                   "stream": "tree-updates", "options": {"region": "eu-west-1"},
+                   "partition_key": "payload_hash"}],
     }
 
+``partition_key`` is ``constant`` (one shard takes every record, in order; the
+default) or ``payload_hash`` (records spread over all shards).
 The first endpoint with the requested name is used; a missing name raises.
 Option values are never logged (they hold credentials).
 
@@ -64,6 +67,10 @@ def spread_key() -> Column:
     return F.sha2(F.col("value"), 256)
 
 
+# How the settings of a target name the partition key of its records.
+PARTITION_KEYS = {"constant": constant_key, "payload_hash": spread_key}
+
+
 def relay_rows(messages: DataFrame, topic: str = DEFAULT_TOPIC,
                partition_key: Column | None = None) -> DataFrame:
     """Rows to deliver: ``partition_key`` and the repaired payload ``data``."""
@@ -87,10 +94,25 @@ class SentRecords(WriterCommitMessage):
     records: int
 
 
+# Options of a Kinesis target and the client arguments that they set.
+SESSION_OPTIONS = {
+    "region": "region_name", "profile": "profile_name", "access_key_id": "aws_access_key_id",
+    "secret_access_key": "aws_secret_access_key", "session_token": "aws_session_token"}
+CLIENT_OPTIONS = {"endpoint": "endpoint_url", "api_version": "api_version"}
+WRITER_OPTIONS = {"stream", "max_attempts"}
+
+
+def client_arguments(options: dict[str, str]) -> tuple[dict[str, str], dict[str, str]]:
+    """The session's and the client's arguments that ``options`` set."""
+    return ({name: options[o] for o, name in SESSION_OPTIONS.items() if o in options},
+            {name: options[o] for o, name in CLIENT_OPTIONS.items() if o in options})
+
+
 def boto3_kinesis(options: dict[str, str]) -> Any:
-    """A Kinesis client from boto3 with the default credential chain."""
+    """A Kinesis client from boto3; without credentials in ``options``, by the default chain."""
     import boto3
-    return boto3.client("kinesis", region_name=options.get("region"))
+    session, client = client_arguments(options)
+    return boto3.session.Session(**session).client("kinesis", **client)
 
 
 def kinesis_sink(client_factory: Callable[[dict[str, str]], Any] = boto3_kinesis,
@@ -207,6 +229,9 @@ def start_target(spark: SparkSession, rows: DataFrame, target: dict, checkpoint:
         writer = writer.queryName(query_name)
     if fmt == "kinesis":
         factory = target.get("client_factory", boto3_kinesis)
+        unknown = set(target.get("options") or {}) - {*SESSION_OPTIONS, *CLIENT_OPTIONS, *WRITER_OPTIONS}
+        if unknown and factory is boto3_kinesis:
+            raise ValueError(f"unknown options of target {target.get('name')!r}: {', '.join(sorted(unknown))}")
         sink_name = f"kinesis_{uuid.uuid4().hex[:8]}"
         spark.dataSource.register(kinesis_sink(factory, sink_name))
         writer = writer.format(sink_name).option("stream", target["stream"])
@@ -223,9 +248,14 @@ def start_target(spark: SparkSession, rows: DataFrame, target: dict, checkpoint:
 
 def route(spark: SparkSession, settings: dict, source_name: str, target_name: str,
           available_now: bool = False, partition_key: Column | None = None) -> StreamingQuery:
-    """Connect the named source to the named target and start the relay."""
+    """Connect the named source to the named target and start the relay.
+
+    Records get ``partition_key``, or else the key that the target's settings name.
+    """
     source = endpoint(settings, "sources", source_name)
     target = endpoint(settings, "targets", target_name)
+    if partition_key is None:
+        partition_key = PARTITION_KEYS[target.get("partition_key", "constant")]()
     job = settings.get("job") or {}
     messages = open_source(spark, source)
     rows = relay_rows(messages, source.get("topic", DEFAULT_TOPIC), partition_key)
@@ -297,9 +327,15 @@ def relay_to_folder_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relay_restart_recovery_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the relay under :func:`run_with_recovery`; returns what reached the target."""
+    """Rehearse a failure of the relay: break the first run off midway, then resume it.
+
+    About one message in a hundred fails the first run's write. The next run goes on
+    from the checkpoint; returns what reached the target.
+    """
     root = run_folder(spark, "relay_restart_recovery")
     settings = table_settings(folder, f"{root}/target", f"{root}/checkpoint")
+    broken = F.when(F.pmod(F.xxhash64("value"), F.lit(100)) == 0, F.raise_error(F.lit("rehearsed failure")))
+    keys = iter([broken.otherwise(constant_key())])
     run_with_recovery(lambda: route(spark, settings, "TreesConsumer", "TreesProducer",
-                                    available_now=True))
+                                    available_now=True, partition_key=next(keys, None)))
     return spark.read.parquet(f"{root}/target")
