@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["sales_orders", "product_vendors", "student_scores", "trees",
-          "text_lines", "relay_messages", "csv_files"]
+          "text_lines", "relay_messages", "relay_deliveries", "csv_files"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.functions.render import tuple_line
@@ -117,6 +117,25 @@ def unmatched_product_near_matches(orders: DataFrame, vendors: DataFrame) -> Dat
             .select("product", "vendor_product", "order_lines"))
 
 
+def order_month(date: Column) -> Column:
+    """``yyyy-MM`` of a date written ``yyyy/MM/dd`` or ``yyyy-MM-dd``; null for any other text."""
+    day = r"\A[0-9]{4}([/-])(0[1-9]|1[0-2])\1(0[1-9]|[12][0-9]|3[01])\z"
+    return F.when(date.rlike(day), F.concat_ws("-", date.substr(1, 4), date.substr(6, 2)))
+
+
+def vendor_monthly_sales(orders: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Sales value per vendor and month, with the order lines that have no quantity or rate.
+
+    Lines without a readable date form a month of their own, null.
+    """
+    lines = exact_join(orders.select("product", "order_date", "quantity", "rate"),
+                       vendors.select("product", "vendor"), "product")
+    value = F.col("quantity") * F.col("rate").cast("double")
+    return (lines.groupBy("vendor", order_month(F.col("order_date")).alias("month"))
+            .agg(F.count(F.lit(1)).alias("order_lines"), F.sum(value).alias("sales_value"),
+                 F.count_if(value.isNull()).alias("unpriced_lines")))
+
+
 # Jobs over a data folder ---------------------------------------------------
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,6 +181,11 @@ def order_resends_job(spark: SparkSession, folder: str) -> DataFrame:
     return order_resends(_orders(spark, folder))
 
 
+def vendor_monthly_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    """``vendor_monthly_sales`` over the tables of ``folder``."""
+    return vendor_monthly_sales(_orders(spark, folder), _vendors(spark, folder))
+
+
 def order_date_formats_job(spark: SparkSession, folder: str) -> DataFrame:
     """``order_date_formats`` over the orders of ``folder``."""
     return order_date_formats(_orders(spark, folder))
@@ -225,6 +249,16 @@ WITH totals AS (
 SELECT vendor, customer, total_quantity FROM ranked WHERE place = 1
 """
 
+VENDOR_MONTHLY_SALES_SQL = """
+SELECT v.vendor,
+       CASE WHEN regexp_full_match(o.order_date, '[0-9]{4}(/(0[1-9]|1[0-2])/|-(0[1-9]|1[0-2])-)(0[1-9]|[12][0-9]|3[01])')
+            THEN o.order_date[1:4] || '-' || o.order_date[6:7] END AS month,
+       COUNT(*) AS order_lines, SUM(o.quantity * CAST(o.rate AS DOUBLE)) AS sales_value,
+       COUNT(*) FILTER (WHERE o.quantity IS NULL OR o.rate IS NULL) AS unpriced_lines
+FROM sales_orders o JOIN product_vendors v ON o.product = v.product
+GROUP BY 1, 2
+"""
+
 ORDER_RESENDS_SQL = """
 WITH per_content AS (
   SELECT order_id, COUNT(*) AS n

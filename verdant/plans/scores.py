@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdant.functions.casefold import equals_ignore_case
@@ -109,6 +109,23 @@ def subject_top_ties(scores: DataFrame) -> DataFrame:
             .select("subject", "student", "total_score", "rows_at_top"))
 
 
+def student_rankings(scores: DataFrame) -> DataFrame:
+    """Each student's rank within a subject by best total; equal totals share a rank.
+
+    Ranks come from the number of students per total, so a subject's students are
+    never sorted in one task, only its different totals.
+    """
+    best = (with_total(scores).where(F.col("total_score").isNotNull())
+            .groupBy("subject", "student").agg(F.max("total_score").alias("best_total")))
+    subject = Window.partitionBy("subject")
+    above = subject.orderBy(F.desc("best_total")).rowsBetween(Window.unboundedPreceding, -1)
+    places = (best.groupBy("subject", "best_total").agg(F.count(F.lit(1)).alias("_n"))
+              .select("subject", "best_total", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).alias("rank"),
+                      F.sum("_n").over(subject).alias("ranked_students")))
+    return (best.join(places, ["subject", "best_total"])
+            .select("subject", "student", "best_total", "rank", "ranked_students"))
+
+
 def subject_case_variants(scores: DataFrame) -> DataFrame:
     """Subjects written several ways that differ only in case or outer blanks.
 
@@ -188,6 +205,11 @@ def subject_top_ties_job(spark: SparkSession, folder: str) -> DataFrame:
     return subject_top_ties(_scores(spark, folder))
 
 
+def student_rankings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """``student_rankings`` over the scores of ``folder``."""
+    return student_rankings(_scores(spark, folder))
+
+
 def subject_case_variants_job(spark: SparkSession, folder: str) -> DataFrame:
     """``subject_case_variants`` over the scores of ``folder``."""
     return subject_case_variants(_scores(spark, folder))
@@ -309,6 +331,14 @@ FROM t JOIN top ON t.subject = top.subject AND t.total_score = top.best
 GROUP BY t.subject, t.student, t.total_score
 """
 
+STUDENT_RANKINGS_SQL = f"""
+WITH best AS (SELECT subject, student, MAX(total_score) AS best_total FROM ({_TOTALS})
+              WHERE total_score IS NOT NULL GROUP BY subject, student)
+SELECT subject, student, best_total, RANK() OVER (PARTITION BY subject ORDER BY best_total DESC) AS rank,
+       COUNT(*) OVER (PARTITION BY subject) AS ranked_students
+FROM best
+"""
+
 SUBJECT_CASE_VARIANTS_SQL = """
 WITH s AS (SELECT subject, COUNT(*) AS n FROM student_scores GROUP BY subject)
 SELECT lower(trim(subject, ' ')) AS folded_subject,

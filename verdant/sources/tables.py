@@ -58,6 +58,16 @@ RELAY_MESSAGES = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+# One row per message and attempt to deliver it; delivered_at is null if it failed.
+RELAY_DELIVERIES = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("delivered_at", T.TimestampType()),
+])
+
 CSV_FILES = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -71,6 +81,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "trees": TREES,
     "text_lines": TEXT_LINES,
     "relay_messages": RELAY_MESSAGES,
+    "relay_deliveries": RELAY_DELIVERIES,
     "csv_files": CSV_FILES,
 }
 
