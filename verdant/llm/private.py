@@ -115,8 +115,9 @@ def disclosing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
                      .groupBy("term").agg(F.max("n_both").alias("n_both")), "likely-terms")
     if likely.isEmpty():
         return likely.select("term")
-    used = (texts.select(F.explode(F.split("text", _SPACE)).alias("term")).join(likely, "term")
-            .groupBy("term").agg(F.count(F.lit(1)).alias("n_used"), F.max("n_both").alias("n_both")))
+    # counted before the join, so that a frequent word costs one row there
+    used = (texts.select(F.explode(F.split("text", _SPACE)).alias("term"))
+            .groupBy("term").agg(F.count(F.lit(1)).alias("n_used")).join(likely, "term"))
     return used.where(F.col("n_both") >= SHARE * F.col("n_used")).select("term")
 
 
