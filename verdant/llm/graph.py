@@ -27,8 +27,7 @@ def connected(links: DataFrame) -> DataFrame:
     chains are. Returns (id, root); ids equal to their root are included.
     """
     edges = (links.where("a != b")
-             .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    before = None
+             .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")))
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
@@ -39,10 +38,12 @@ def connected(links: DataFrame) -> DataFrame:
                  .select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .union(least).distinct())
         edges = written(small, "components")
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
+        # done once every id has one link, to an id that itself has none upwards
+        ends = (edges.select(F.col("u").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("root"))
+                .union(edges.select(F.col("v").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("root")))
+                .groupBy("id").agg(F.sum("up").alias("up"), F.max("root").alias("root")))
+        if not ends.where("up + root > 1").count():
             break
-        before = state
     return (edges.select(F.col("u").alias("id"), F.col("v").alias("root"))
             .union(edges.select(F.col("v").alias("id"), F.col("v").alias("root")).distinct()))
 
