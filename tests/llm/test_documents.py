@@ -226,6 +226,21 @@ def test_windows_predict_each_subword_once():
         assert (inputs[1:, -attention.STEP] == targets[:-1, -1]).all()
 
 
+@pytest.mark.parametrize("sharpness", [1, 1000])
+def test_scoring_equals_the_trained_function(sharpness):
+    rng = np.random.default_rng(3)
+    inputs, targets = attention.windows(rng.integers(0, 300, 1000))
+    model = attention.fit(inputs, targets, np.bincount(rng.integers(0, 300, 1000), minlength=attention.VOCABULARY), epochs=1)
+    model.query *= sharpness
+    logits = model.forward(inputs)[-1].astype(float)
+    flat = targets.ravel()
+    chance = np.exp(logits - logits.max(axis=1, keepdims=True))
+    chance /= chance.sum(axis=1, keepdims=True)
+    want = np.log10(chance[np.arange(len(flat)), model.group[flat]]) + model.share[flat]
+    got = model.log10_probability(inputs, targets)
+    assert np.allclose(got, np.where(flat >= 0, want, 0), atol=1e-3)
+
+
 def test_token_totals_follow_changes(spark, scratch):
     counts = spark.createDataFrame([("a", "en", "v1", 5), ("a", None, "v1", 7), ("b", "en", "v1", 2)],
                                    "source string, lang string, version string, n_tokens long")
