@@ -112,6 +112,23 @@ def test_repeated_lines(spark):
     assert 3 not in out and out[4].text is None and out[5].text.startswith(c)
 
 
+def test_near_copies_of_lines_are_found(spark):
+    rng = np.random.default_rng(11)
+    words = ["".join(rng.choice(list("abcdefghijklmnop"), n)) for n in rng.integers(2, 11, 4000)]
+    texts = []
+    for i in range(300):
+        line = list(rng.choice(words, 8 + i % 53))
+        texts.append(" ".join(line))
+        for at in rng.choice(len(line), 1 + int(rng.integers(0, max(1, len(line) // 7))), replace=False):
+            line[at] = str(rng.choice(words))
+        texts.append(" ".join(line))
+    alike = {i for i in range(1, 600, 2) if 100 * lines.edit_distance(texts[i - 1], texts[i], 999)
+             <= 20 * max(len(texts[i - 1]), len(texts[i]))}
+    kept = lines.without_repeated_lines(spark.createDataFrame([*enumerate(texts)], COLUMNS)).collect()
+    found = {*range(600)} - {r.doc_id for r in kept}
+    assert len(alike) > 250 and found <= alike and len(found) >= 0.97 * len(alike)
+
+
 def test_benchmark_overlap_equals_brute_force(spark):
     texts = _texts(8, 9)
     cut = [t.split() for t in texts]
