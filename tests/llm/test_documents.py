@@ -214,10 +214,12 @@ def test_personal_data(spark):
     rng = np.random.default_rng(6)
     filler = [" ".join(f"w{i}" for i in rng.integers(0, 400, 8)).translate(str.maketrans("0123456789", "abcdefghij")) for _ in range(900)]
     texts = [f"{f} user{i % 300}@mail.example" for i, f in enumerate(filler)]
-    texts[:3] = [f"{f} thegardener me@home.example" for f in filler[:3]]
-    frame = spark.createDataFrame([*enumerate(texts), (9999, "ask thegardener now")], COLUMNS)
-    found = private.personal_data(frame).where("doc_id = 9999").first().spans
-    assert [s.value for s in found] == ["thegardener"]
+    texts[:6] = [f"{f} thegardener me@home.example" for f in filler[:6]]
+    # an address in a third of all texts, and a word that stands only beside it
+    texts[300:600] = [f"{f} {'thecaptain' if i < 30 else 'and'} all@ship.example" for i, f in enumerate(filler[300:600])]
+    frame = spark.createDataFrame([*enumerate(texts), (9998, "thecaptain " + filler[0]), (9999, "ask thegardener now")], COLUMNS)
+    found = {r.doc_id: [s.value for s in r.spans] for r in private.personal_data(frame).where("doc_id > 9000").collect()}
+    assert found == {9998: ["thecaptain"], 9999: ["thegardener"]}
     safe = private.personal_data(frame).join(frame, "doc_id").where("doc_id = 9999").select(
         private.sanitised(private.F.col("text"), private.F.col("spans"))).first()[0]
     assert safe == "ask <term> now"

@@ -3,8 +3,8 @@
 Addresses, card and phone numbers are found by patterns. They are the protected
 entities. A word near an entity also discloses it if, over the whole corpus, the
 word appears with that entity far more often than chance: the information
-log2(P(entity | word) / P(entity)) is high and most of the word's own uses are next
-to the entity. Such words are generalised to a placeholder wherever they occur.
+log2(P(entity | word) / P(entity)) is most of what there is to know about the entity,
+-log2 P(entity), and most of the word's own uses are next to the entity. Such words are generalised to a placeholder wherever they occur.
 """
 
 from __future__ import annotations
@@ -27,10 +27,11 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 KINDS = [*PATTERNS, "term"]
 
-# Words on each side of an entity that may disclose it; bits of information and
-# share of a word's uses from which it does; different surroundings it needs, so
-# that copies of one text prove nothing.
-NEAR, BITS, SHARE, CONTEXTS = 5, 8.0, 0.5, 3
+# Words on each side of an entity that may disclose it; share of the entity's own
+# information and share of the word's uses from which it does; different surroundings
+# it needs, so that copies of one text prove nothing, and bits of information over all
+# of them, so that chance does not make a rare word disclose a frequent entity.
+NEAR, KNOWN, SHARE, CONTEXTS, EVIDENCE = 5, 0.8, 0.5, 3, 24.0
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _SPANS = "array<struct<kind:int,start:int,end:int,value:string>>"
@@ -110,8 +111,10 @@ def disclosing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
     of_entity = near.select("entity", "around").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
     together = (near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= CONTEXTS))
     close = near.select("term", "around").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_near"))
-    bits = F.log2(F.col("n_both") / F.col("n_near") / (F.col("n_entity") / F.lit(max(total, 1))))
-    likely = written(together.join(of_entity, "entity").join(close, "term").where(bits >= BITS)
+    own = -F.log2(F.col("n_entity") / F.lit(max(total, 1)))
+    bits = own + F.log2(F.col("n_both") / F.col("n_near"))
+    likely = written(together.join(of_entity, "entity").join(close, "term")
+                     .where((bits >= KNOWN * own) & (F.col("n_both") * bits >= EVIDENCE))
                      .groupBy("term").agg(F.max("n_both").alias("n_both")), "likely-terms")
     if likely.isEmpty():
         return likely.select("term")
