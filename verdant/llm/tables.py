@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from verdant.session import run_folder
 from verdant.sources.tables import table_path
@@ -22,3 +23,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Bits of a filter over hashed keys, in rows of 32,768: 8 MB at most, whatever it stands for.
+FILTER_BITS = 1 << 26
+
+
+def probably_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose 64-bit ``key`` is not among the ``wanted`` ones.
+
+    A join that follows sorts out the rest; this spares it from shuffling long texts
+    that it would drop. The bits that stand for the wanted keys have a fixed size.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+    bits = F.broadcast(wanted.groupBy(F.bitmap_bucket_number(place).alias("__bucket"))
+                       .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("__bits")))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.col("__bits").substr((at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.join(bits, F.bitmap_bucket_number(place) == F.col("__bucket"))
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*[F.col(f"`{c}`") for c in rows.columns]))
