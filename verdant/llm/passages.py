@@ -29,7 +29,7 @@ SLICE = 1 << 20
 # Depth up to which quicksort orders the surroundings, and the bytes it looks at together.
 SHALLOW, STEP = 32, 8
 # Different surroundings of one anchor that a task sorts; more are compared by hash.
-SORTED = 20_000
+SORTED = 100_000
 # An odd multiplier and its inverse modulo 2**64.
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
@@ -175,10 +175,11 @@ def sorted_strings(strings: list[bytes]) -> list[int]:
     return out
 
 
-def repeated_offsets(before: list[bytes], after: list[bytes], reach: int) -> list[list[tuple[int, int]]]:
-    """For each anchor, how far before it passages begin that another anchor has too.
+def repeated_offsets(before: list[bytes], after: list[bytes], reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each anchor, the least and greatest distance before it where a passage begins that another one has too.
 
-    A passage has ``reach`` bytes besides the anchor. ``before`` is read backwards from
+    The least is greater where there is none. All passages around one anchor overlap, so
+    these two cover the others. A passage has ``reach`` bytes besides the anchor. ``before`` is read backwards from
     the anchor. Two passages are equal if they agree in their part before the anchor and
     in the rest. For every way to part them, anchors that agree on one side stand together
     in that side's order; its groups only change where the common length of two neighbours
@@ -192,18 +193,16 @@ def repeated_offsets(before: list[bytes], after: list[bytes], reach: int) -> lis
     (left, left_common), (right, right_common) = sides
     changes = np.unique(np.concatenate([[0, reach + 1], left_common + 1, reach - right_common]))
     changes = changes[(changes >= 0) & (changes <= reach + 1)]
-    found: list[list[tuple[int, int]]] = [[] for _ in range(n)]
+    first, last = np.full(n, reach + 1), np.full(n, -1)
     group = np.zeros(n, np.int64)
     for offset, following in zip(changes[:-1].tolist(), changes[1:].tolist()):
         group[left] = np.concatenate([[0], np.cumsum(left_common < offset)]) * n
         group[right] += np.concatenate([[0], np.cumsum(right_common < reach - offset)])
         _, at, size = np.unique(group, return_inverse=True, return_counts=True)
-        for item in np.flatnonzero(size[at] > 1).tolist():
-            if found[item] and found[item][-1][1] == offset - 1:
-                found[item][-1] = (found[item][-1][0], following - 1)
-            else:
-                found[item].append((offset, following - 1))
-    return found
+        found = size[at] > 1
+        first[found] = np.minimum(first[found], offset)
+        last[found] = following - 1
+    return first, last
 
 
 def _places(texts: DataFrame, length: int) -> DataFrame:
@@ -234,15 +233,22 @@ def _places(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _compared(strings: DataFrame, reach: int) -> DataFrame:
-    """Offsets (first, last) before each anchor where passages begin that other surroundings hold too."""
+    """How far before each anchor passages begin, at least and at most, that other surroundings hold too."""
+    columns = "anchor", "around", "first", "last"
+
     def task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, size = [], 0
         for frame in groups(frames, ["anchor"]):
-            found = repeated_offsets([bytes(b)[::-1] for b in frame["left"]], [bytes(b) for b in frame["right"]], reach)
-            rows = [(i, *offsets) for i, own in enumerate(found) for offsets in own]
-            if rows:
-                at, first, last = map(list, zip(*rows))
-                yield pd.DataFrame({"anchor": frame["anchor"].to_numpy()[at], "around": frame["around"].to_numpy()[at],
-                                    "first": first, "last": last})
+            first, last = repeated_offsets([bytes(b)[::-1] for b in frame["left"]], [bytes(b) for b in frame["right"]], reach)
+            some = first <= last
+            if some.any():
+                found.append((frame["anchor"].to_numpy()[some], frame["around"].to_numpy()[some], first[some], last[some]))
+                size += len(first)
+            if size > 50_000:
+                yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))))
+                found, size = [], 0
+        if found:
+            yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))))
 
     return (strings.repartition("anchor").sortWithinPartitions("anchor")
             .mapInPandas(task, "anchor long, around long, first int, last int"))
@@ -319,7 +325,8 @@ def repeated_passages(documents: DataFrame, length: int = 400) -> DataFrame:
     # surroundings that occur twice repeat every passage in them
     whole = (windows.where(f"n > 1 and before + after >= {length}")
              .select("anchor", "around", (length - F.col("after")).alias("first"), F.col("before").alias("last")))
-    spans = (repeated.join(offsets.union(whole), ["anchor", "around"])
+    offsets = offsets.union(whole).groupBy("anchor", "around").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    spans = (repeated.join(offsets, ["anchor", "around"])
              .select("key", (F.col("at") - F.col("last")).alias("start"), (F.col("at") - F.col("first") + length).alias("end")))
     patterns = places.where("anchor is null").select("key", F.col("at").alias("start"), (F.col("at") + F.col("after")).alias("end"))
     return _merged(spans.union(patterns))
