@@ -325,7 +325,9 @@ def repeated_passages(documents: DataFrame, length: int = 400) -> DataFrame:
     # surroundings that occur twice repeat every passage in them
     whole = (windows.where(f"n > 1 and before + after >= {length}")
              .select("anchor", "around", (length - F.col("after")).alias("first"), F.col("before").alias("last")))
-    offsets = offsets.union(whole).groupBy("anchor", "around").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    # written, so that Spark can split the join for surroundings that thousands of copies share
+    offsets = written(offsets.union(whole).groupBy("anchor", "around")
+                      .agg(F.min("first").alias("first"), F.max("last").alias("last")), "repeated-offsets")
     spans = (repeated.join(offsets, ["anchor", "around"])
              .select("key", (F.col("at") - F.col("last")).alias("start"), (F.col("at") - F.col("first") + length).alias("end")))
     patterns = places.where("anchor is null").select("key", F.col("at").alias("start"), (F.col("at") + F.col("after")).alias("end"))
