@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -39,8 +40,9 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return v.item()
+    if type(v) is dt.date:
+        return dt.datetime.combine(v, dt.time())
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None and hasattr(v, "astimezone"):
-        import datetime as dt
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 

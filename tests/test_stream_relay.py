@@ -10,11 +10,15 @@ import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from compare import rows_of
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from compare import assert_matches_sql, rows_of
 from verdant.plans import relay as relay_batch
 from verdant.plans import sales, scores, trees
-from verdant.sources.tables import RELAY_MESSAGES, read_table
-from verdant.streaming import capture, relay, running
+from verdant.sources.tables import CSV_FILES, RELAY_MESSAGES, SALES_ORDERS, read_table, read_table_stream
+from verdant.streaming import capture, latest, relay, running, tree_lines
+from verdant.streaming.runner import KeyedTable, run_available
 
 
 def _delivered_expected(folder, topic="tree_updates"):
@@ -74,8 +78,10 @@ def test_settings_choose_the_partition_key(spark, sf001, scratch):
 
 def test_kinesis_options_reach_the_client():
     # a made-up profile and address for the test
-    session, client = relay.client_arguments(
-        {"region": "eu-west-1", "profile": "made-up", "endpoint": "https://kinesis.invalid", "stream": "s"})
+    session, client, config = relay.client_arguments(
+        {"region": "eu-west-1", "profile": "made-up", "endpoint": "https://kinesis.invalid", "stream": "s",
+         "connect_timeout": "7", "tcp_keepalive": "true"})
+    assert config == {"connect_timeout": 7, "tcp_keepalive": True}
     assert session == {"region_name": "eu-west-1", "profile_name": "made-up"}
     assert client == {"endpoint_url": "https://kinesis.invalid"}
 
@@ -182,12 +188,22 @@ def test_running_totals_resume_without_double_counting(spark, sf001, scratch):
     assert {r.student: r.n_scores for r in got.collect()} == exp
 
 
-def test_capture_keeps_every_line(spark, sf001):
-    got = capture.text_lines_capture_job(spark, sf001)
-    src = pd.read_parquet(os.path.join(sf001, "text_lines.parquet"))
-    rows = got.collect()
-    assert sorted(r.value for r in rows) == sorted(src.value)
-    assert all(r.received_at is not None for r in rows)
+def test_capture_keeps_every_line_in_order(spark, sf0001, scratch):
+    lines = read_table(spark, sf0001, "text_lines")
+    lines.repartition(150, "value").write.parquet(f"{scratch}/text_lines.parquet")
+    # several ranges of lines, each in a micro-batch of its own
+    got = capture.text_lines_capture_job(spark, scratch, step=60)
+    assert got.columns == ["value", "received_at"]
+    taken = {}
+    for r in got.collect():
+        taken.setdefault(r.value, []).append(r.received_at)
+    latest_so_far = None
+    for value, in lines.orderBy("line_id").select("value").collect():
+        at = min(taken[value])
+        taken[value].remove(at)
+        assert latest_so_far is None or at >= latest_so_far
+        latest_so_far = at
+    assert not any(taken.values()) and got.select("received_at").distinct().count() > 5
 
 
 def test_kafka_options_take_the_client_prefix():
@@ -199,21 +215,92 @@ def test_kafka_options_take_the_client_prefix():
                     "kafka.security.protocol": "SSL"}
 
 
-def test_compacted_totals_read_the_same(spark, sf001, scratch):
-    from verdant.sources.tables import SALES_ORDERS
-    from verdant.streaming.runner import compact_latest, latest_per_key
+def test_totals_are_read_from_the_last_span_only(spark, sf001, scratch):
     orders = read_table(spark, sf001, "sales_orders")
     vendors = read_table(spark, sf001, "product_vendors")
-    parts = f"{scratch}/parts"
-    orders.where("order_id % 2 = 0").coalesce(1).write.parquet(parts)
-    stream = spark.readStream.schema(SALES_ORDERS).parquet(parts)
-    totals = sales.vendor_quantities(stream, vendors)
-    keys = ["customer", "vendor"]
-    running.run_running_total(spark, totals, keys, f"{scratch}/t", f"{scratch}/ck")
-    compact_latest(spark, f"{scratch}/t", keys, f"{scratch}/snap")
-    orders.where("order_id % 2 = 1").coalesce(1).write.mode("append").parquet(parts)
-    running.run_running_total(spark, totals, keys, f"{scratch}/t", f"{scratch}/ck")
-    got = latest_per_key(spark, f"{scratch}/t", keys, snapshot=f"{scratch}/snap")
-    exp = sales.vendor_quantities(orders, vendors)
+    parts, keys = f"{scratch}/parts", ["customer", "vendor"]
+    orders.repartition(11, "order_id").write.parquet(parts)
+    stream = spark.readStream.schema(SALES_ORDERS).option("maxFilesPerTrigger", "1").parquet(parts)
+    table = KeyedTable(spark, f"{scratch}/t", keys, span=4)
+    run_available(sales.vendor_quantities(stream, vendors).writeStream.outputMode("update")
+                  .foreachBatch(table.write).option("checkpointLocation", f"{scratch}/ck"))
+    got, exp = table.current(), sales.vendor_quantities(orders, vendors)
+    assert {path.split("/span=")[1][0] for path in got.inputFiles()} == {"2"}
     assert sorted(map(tuple, got.select(*exp.columns).collect()), key=repr) == \
         sorted(map(tuple, exp.collect()), key=repr)
+
+
+def _position(message):
+    return message.timestamp, message.partition, message.offset
+
+
+def test_latest_updates_do_not_depend_on_arrival(spark, sf001, scratch):
+    messages = read_table(spark, sf001, "relay_messages")
+    newest = {}
+    for m in messages.where("topic = 'tree_updates' and key is not null").collect():
+        if bytes(m.key) not in newest or _position(m) > _position(newest[bytes(m.key)]):
+            newest[bytes(m.key)] = m
+    want = {(k, bytes(m.value), *_position(m)) for k, m in newest.items() if m.value is not None}
+    assert len(want) < len(newest)
+    parts = f"{scratch}/parts"
+    spark.createDataFrame([], RELAY_MESSAGES).write.parquet(parts)
+    stream = spark.readStream.schema(RELAY_MESSAGES).option("maxFilesPerTrigger", "1").parquet(parts)
+    # the newest messages come first, and the job stops in between
+    for at_least, below in ((0.5, 2), (0, 0.5)):
+        part = messages.withColumn("share", F.percent_rank().over(Window.orderBy("timestamp")))
+        part.where(f"share >= {at_least} and share < {below}").drop("share").repartition(3).write.mode("append").parquet(parts)
+        got = latest.keep_latest(spark, stream, f"{scratch}/trees", f"{scratch}/ck")
+    assert {(bytes(r.key), bytes(r.value), *_position(r)) for r in got.collect()} == want
+
+
+def test_latest_updates_match_sql(spark, sf001):
+    assert assert_matches_sql(latest.latest_tree_updates_job(spark, sf001), latest.LATEST_TREE_UPDATES_SQL, sf001) > 0
+
+
+def test_equal_delivered_bytes_share_a_key(spark, sf001):
+    # 0xff and the replacement character are the same once invalid bytes are repaired
+    rows = [(None, v, "tree_updates", 0, i, None, 0) for i, v in enumerate([b"a\xff", "a\ufffd".encode(), b"b", None])]
+    got = relay.relay_rows(spark.createDataFrame(rows, RELAY_MESSAGES), partition_key=relay.spread_key()).collect()
+    assert len(got) == 3 and len({r.partition_key for r in got}) == 2
+    spread = relay.relay_spread_over_shards_job(spark, sf001)
+    assert sorted(bytes(r.data) for r in spread.collect()) == _delivered_expected(sf001)
+
+
+def _csv_line(fields):
+    return ",".join('"' + f.replace('"', '""') + '"' for f in fields)
+
+
+def test_tree_records_give_their_fields_back(spark, sf001, scratch):
+    control = "".join(map(chr, range(1, 32)))
+    # made-up lines: every control character, quotes, a carriage return at the end, and two that are no record
+    fields = [["1", 'a "b", c', "\\ / \x7f", control, "é漢🙂"] + [""] * 9, [str(i) for i in range(14)]]
+    lines = [_csv_line(fields[0]), _csv_line(fields[1]) + "\r", "", "only,three,fields"]
+    rows = spark.createDataFrame([("landing/trees/a.csv", i, line) for i, line in enumerate(lines)], CSV_FILES)
+    got = {r.line_no: r for r in tree_lines.tree_records(rows).collect()}
+    names = ["treeId", "address", "town", "species", "speciesDesc", "commonName", "ageDesc", "height", "spread", "trunk",
+             "actualTrunk", "condition", "lat", "long"]
+    for i, own in enumerate(fields):
+        assert json.loads(got[i].record) == dict(zip(names, own)) and list(json.loads(got[i].record)) == names
+    assert [got[2].fault, got[3].fault] == ["blank", "field_count"] and got[2].record is None
+    escapes = {8: "\\b", 9: "\\t", 10: "\\n", 12: "\\f", 13: "\\r"}
+    text = "".join(escapes.get(c, f"\\u00{c:02X}") for c in range(1, 32))
+    assert f'"species":"{text}","speciesDesc":"é漢🙂"' in got[0].record and "\\\\ / \x7f" in got[0].record
+
+    # every line ends up in one of the two places, also after a failed delivery
+    sink = f"{scratch}/sink"
+    os.makedirs(sink)
+    target = {"format": "kinesis", "stream": "trees", "client_factory": _stub_factory(sink, fail_first_calls=1)}
+    run = lambda: tree_lines.stream_records(read_table_stream(spark, sf001, "csv_files"), tree_lines.to_target(spark, target),
+                                            f"{scratch}/quarantine", f"{scratch}/ck")
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    landed = tree_lines.tree_records(read_table(spark, sf001, "csv_files"))
+    assert set(_read_stub(sink, "trees")) == {r.record.encode() for r in landed.where("record is not null").collect()}
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == landed.where("record is null").count() > 0
+
+
+def test_tree_lines_job_delivers_all_records(spark, sf001):
+    got = tree_lines.tree_lines_to_json_job(spark, sf001)
+    want = tree_lines.tree_records(read_table(spark, sf001, "csv_files")).where("record is not null").select(*got.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) != []

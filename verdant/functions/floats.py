@@ -22,32 +22,29 @@ def _rounded(col: Column) -> Column:
     return F.regexp_replace(shortest, r"e\+0?", "E")
 
 
-def float_text(value: Column | str) -> Column:
-    """Shortest round-tripping decimal text of a float column; null stays null."""
-    col = F.col(value) if isinstance(value, str) else value
-    col = col.cast("float")
-    raw = F.when(F.abs(col) >= 1e7, _rounded(col)).otherwise(col.cast("string"))
-    mantissa = F.regexp_extract(raw, r"^(-?)(\d)\.(\d+)E(-?\d+)$", 0)
-    sign = F.regexp_extract(raw, r"^(-?)\d\.\d+E-?\d+$", 1)
-    lead = F.regexp_extract(raw, r"^-?(\d)\.\d+E-?\d+$", 1)
-    tail = F.regexp_replace(F.regexp_extract(raw, r"^-?\d\.(\d+)E-?\d+$", 1), "0+$", "")
-    exp = F.regexp_extract(raw, r"E(-?\d+)$", 1).cast("int")
-    digits = F.concat(lead, tail)
-    n_digits = F.length(digits)
+def _plain(raw: Column) -> Column:
+    """A float's text without an exponent."""
+    parts = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign = F.regexp_extract(raw, parts, 1)
+    digits = F.concat(F.regexp_extract(raw, parts, 2), F.regexp_replace(F.regexp_extract(raw, parts, 3), "0+$", ""))
+    exponent = F.regexp_extract(raw, parts, 4).cast("int")
     # 1.2345E-4 -> 0.00012345
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
     # 1.0E20 -> 100000000000000000000.0 ; 1.2345679E8 -> 123456790.0
-    int_part = F.when(n_digits <= exp + 1,
-                      F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n_digits))
-                      ).otherwise(F.substring(digits, 1, exp + 1))
-    frac_part = F.when(n_digits <= exp + 1, F.lit("0")).otherwise(
-        digits.substr(exp + 2, n_digits))
-    large = F.concat(sign, int_part, F.lit("."), frac_part)
-    return (F.when(col.isNull(), F.lit(None).cast("string"))
-            .when(F.instr(raw, "E") == 0, raw)
-            .when(mantissa == "", raw)
-            .when(exp < 0, small)
-            .otherwise(large))
+    whole = F.rpad(F.substring(digits, 1, exponent + 1), exponent + 1, "0")
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(F.instr(raw, "E") == 0, raw).when(exponent < 0, small).otherwise(large)
+
+
+def float_text(value: Column | str) -> Column:
+    """Shortest round-tripping decimal text of a float column; null stays null."""
+    col = (F.col(value) if isinstance(value, str) else value).cast("float")
+    size = F.abs(col)
+    # scores and the like are cast at once; a lambda makes the text of the others once a row
+    usual = (size == 0) | ((size >= 1e-3) & (size < 1e7))
+    raw = F.when(size >= 1e7, _rounded(col)).otherwise(col.cast("string"))
+    return F.when(usual, col.cast("string")).otherwise(F.transform(F.array(raw), _plain)[0])
 
 
 def text_or_null(value: Column) -> Column:

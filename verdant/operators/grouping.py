@@ -56,3 +56,26 @@ def id_versions(df: DataFrame, id_column: str, columns: Sequence[str]) -> DataFr
     return (per_content.groupBy(id_column)
             .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("rows") >= 2))
+
+
+def percentile_per_group(rows: DataFrame, key: str, value: str, percent: int, width: int = 1 << 20) -> DataFrame:
+    """For each ``key``, the smallest ``value`` that at least ``percent`` % of its values do not exceed.
+
+    Values are whole numbers; nulls do not count, and a key without values gives no row.
+    Counts for ranges of ``width`` values say in which range the value lies, and counts
+    within that range say which one it is. So no task holds a group's values, and a group
+    with most of the rows is counted like any other.
+    """
+    known = rows.where(F.col(value).isNotNull()).select(key, value, F.floor(F.col(value) / width).alias("_range"))
+
+    def at_rank(counts: DataFrame, column: str, rank: F.Column) -> DataFrame:
+        upto = F.sum("_n").over(Window.partitionBy(key).orderBy(column))
+        total = F.sum("_n").over(Window.partitionBy(key))
+        return (counts.withColumn("_upto", upto).withColumn("_total", total).withColumn("_rank", rank)
+                .where("_upto >= _rank and _upto - _n < _rank"))
+
+    first = F.ceil(F.col("_total") * percent / 100)
+    chosen = (at_rank(known.groupBy(key, "_range").agg(F.count(F.lit(1)).alias("_n")), "_range", first)
+              .select(key, "_range", (F.col("_rank") - F.col("_upto") + F.col("_n")).alias("_left")))
+    within = (known.join(chosen, [key, "_range"]).groupBy(key, value, "_left").agg(F.count(F.lit(1)).alias("_n")))
+    return at_rank(within, value, F.col("_left")).select(key, value)

@@ -10,26 +10,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.sources.tables import read_table
+from verdant.operators.grouping import percentile_per_group
+from verdant.session import run_folder
+from verdant.sources.tables import read_table, stored
 
 POSITION = ["topic", "partition", "offset"]
 
 
-def delivery_lag(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Seconds from a message's producer time to its first delivery in a micro-batch.
+def delivery_lags(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """(batch_id, lag): microseconds from a message's producer time to its first delivery in a micro-batch.
 
-    One row per micro-batch of the log, with how many messages it delivered and
-    their mean, 95th percentile and greatest lag. Clocks that disagree give
-    negative lags.
+    One row per message of each micro-batch of the log; the lag is null for a message that
+    is not known or did not arrive. Clocks that disagree give negative lags.
     """
     first = deliveries.groupBy("batch_id", *POSITION).agg(F.min("delivered_at").alias("delivered_at"))
     sent = messages.groupBy(*POSITION).agg(F.min("timestamp").alias("timestamp"))
-    lag = (F.unix_micros("delivered_at") - F.unix_micros("timestamp")) / 1e6
-    return (first.join(sent, POSITION, "left").select("batch_id", lag.alias("lag"))
-            .groupBy("batch_id").agg(
-                F.count("lag").alias("messages"), F.avg("lag").alias("avg_lag_s"),
-                F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY lag)").alias("p95_lag_s"),
-                F.max("lag").alias("max_lag_s")))
+    lag = F.unix_micros("delivered_at") - F.unix_micros("timestamp")
+    return first.join(sent, POSITION, "left").select("batch_id", lag.alias("lag"))
+
+
+def lag_report(lags: DataFrame) -> DataFrame:
+    """How many messages each micro-batch delivered, and their mean, 95th percentile and greatest lag in seconds."""
+    # whole microseconds add up to the same sum in any order
+    figures = lags.groupBy("batch_id").agg(F.count("lag").alias("messages"), F.sum(F.col("lag").cast("decimal(20,0)")).alias("sum"),
+                                           F.max("lag").alias("max"))
+    return (figures.join(percentile_per_group(lags, "batch_id", "lag", 95), "batch_id", "left")
+            .select("batch_id", "messages", F.try_divide(F.col("sum").cast("double") / 1e6, "messages").alias("avg_lag_s"),
+                    (F.col("lag") / 1e6).alias("p95_lag_s"), (F.col("max") / 1e6).alias("max_lag_s")))
 
 
 def delivery_audit(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -52,8 +59,9 @@ def delivery_audit(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def relay_delivery_lag_job(spark: SparkSession, folder: str) -> DataFrame:
-    """``delivery_lag`` over the messages and the delivery log of ``folder``."""
-    return delivery_lag(read_table(spark, folder, "relay_messages"), read_table(spark, folder, "relay_deliveries"))
+    """``lag_report`` over the messages and the delivery log of ``folder``."""
+    lags = delivery_lags(read_table(spark, folder, "relay_messages"), read_table(spark, folder, "relay_deliveries"))
+    return lag_report(stored(lags, run_folder(spark, "delivery-lags")))
 
 
 def relay_delivery_audit_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,10 +77,10 @@ first AS (
   SELECT batch_id, topic, "partition", "offset", MIN(delivered_at) AS delivered_at
   FROM relay_deliveries GROUP BY ALL
 ), lags AS (
-  SELECT batch_id, (epoch_us(delivered_at) - epoch_us("timestamp")) / 1e6 AS lag
+  SELECT batch_id, epoch_us(delivered_at) - epoch_us("timestamp") AS lag
   FROM first LEFT JOIN sent USING (topic, "partition", "offset"))
-SELECT batch_id, COUNT(lag) AS messages, AVG(lag) AS avg_lag_s,
-       quantile_disc(lag, 0.95) AS p95_lag_s, MAX(lag) AS max_lag_s
+SELECT batch_id, COUNT(lag) AS messages, CAST(SUM(lag) AS DOUBLE) / 1e6 / COUNT(lag) AS avg_lag_s,
+       quantile_disc(lag, 0.95) / 1e6 AS p95_lag_s, MAX(lag) / 1e6 AS max_lag_s
 FROM lags GROUP BY batch_id
 """
 

@@ -7,8 +7,8 @@ and subjects are grouped exactly as written; only the subject report's
 filter ignores case.
 
 Reports print floats as the shortest decimal that reads back as the same
-float (``functions.floats``). Means are computed in double over the rows
-(repeats count each time) and rendered through 32-bit float.
+float (``functions.floats``). Means are computed over the rows (repeats count
+each time), the same whatever their order, and rendered through 32-bit float.
 
 All aggregates are decomposable, so a hot subject (Physics holds the most
 rows) is reduced map-side before any shuffle; top-per-subject uses a ranking
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from verdant.functions.casefold import equals_ignore_case
 from verdant.functions.floats import float_text
 from verdant.functions.render import tuple_line
+from verdant.functions.sums import exact_mean
 from verdant.operators.grouping import duplicate_groups, top_per_group
 from verdant.session import run_folder
 from verdant.sources.lines import with_text_folder
@@ -68,7 +69,7 @@ def student_averages(scores: DataFrame) -> DataFrame:
     """Mean total per student over rows; null mean when no total is known."""
     t = F.col("total_score")
     return (with_total(scores).groupBy("student")
-            .agg(F.avg(t.cast("double")).alias("avg_score"), F.count(t).alias("n_scores")))
+            .agg(exact_mean(t).alias("avg_score"), F.count(t).alias("n_scores")))
 
 
 def student_average_lines(scores: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def subject_averages(scores: DataFrame) -> DataFrame:
     """Mean total, known totals and distinct students per subject as written."""
     t = F.col("total_score")
     return (with_total(scores).groupBy("subject")
-            .agg(F.avg(t.cast("double")).alias("avg_score"),
+            .agg(exact_mean(t).alias("avg_score"),
                  F.count(t).alias("n_scores"),
                  F.countDistinct("student").alias("n_students")))
 

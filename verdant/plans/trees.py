@@ -62,6 +62,31 @@ def tree_resurveys(trees: DataFrame) -> DataFrame:
     return id_versions(trees, "tree_id", TREE_COLUMNS)
 
 
+# A size may end in "m"; a position may be negative.
+_SIZE = r"^ *([0-9]+(?:\.[0-9]+)?)m? *\z"
+_DEGREES = r"^ *(-?[0-9]+(?:\.[0-9]+)?) *\z"
+SIZE_COLUMNS = ["height", "spread", "trunk", "actual_trunk"]
+
+
+def _number(column: str, pattern: str) -> F.Column:
+    """The number that a text holds by ``pattern``, or null."""
+    return F.regexp_extract(column, pattern, 1).try_cast("double")
+
+
+def tree_survey_typed(trees: DataFrame) -> DataFrame:
+    """The survey with numeric sizes and positions, without header lines and repeated rows.
+
+    A size is the number written, with or without an ``m`` after it. Latitude and longitude
+    are known only together, in degrees that exist. All other texts stay as they are.
+    """
+    lat, long = _number("lat", _DEGREES), _number("long", _DEGREES)
+    known = lat.between(-90, 90) & long.between(-180, 180)
+    rows = trees.where(~F.col("tree_id").eqNullSafe("tree_id")).select(*TREE_COLUMNS).distinct()
+    return rows.select(*[_number(c, _SIZE).alias(c) if c in SIZE_COLUMNS
+                         else F.when(known, {"lat": lat, "long": long}[c]).alias(c) if c in ("lat", "long")
+                         else F.col(c) for c in TREE_COLUMNS])
+
+
 @dataclass
 class TreeInventory:
     """The listing and the total count the inventory job reports with it."""
@@ -92,6 +117,11 @@ def tree_inventory_job(spark: SparkSession, folder: str, out: str | None = None)
     return write_inventory(tree_listing(_trees(spark, folder)), out or run_folder(spark, "tree_inventory")).listing
 
 
+def tree_survey_typed_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the typed survey of ``folder`` as a table; returns the table."""
+    return stored(tree_survey_typed(_trees(spark, folder)), out or run_folder(spark, "tree_survey_typed"))
+
+
 def tree_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """``tree_count`` over the survey of ``folder``."""
     return tree_count(_trees(spark, folder))
@@ -120,6 +150,23 @@ SELECT COALESCE(tree_id, '') AS tree_id, COALESCE(common_name, '') AS common_nam
 FROM trees
 """
 
+TREE_SURVEY_TYPED_SQL = r"""
+WITH rows AS (SELECT DISTINCT * FROM trees WHERE tree_id IS DISTINCT FROM 'tree_id'),
+places AS (
+  SELECT *, TRY_CAST(regexp_extract(lat, '^ *(-?[0-9]+(\.[0-9]+)?) *$', 1) AS DOUBLE) AS y,
+         TRY_CAST(regexp_extract("long", '^ *(-?[0-9]+(\.[0-9]+)?) *$', 1) AS DOUBLE) AS x
+  FROM rows)
+SELECT tree_id, address, town, species, species_desc, common_name, age_desc,
+       TRY_CAST(regexp_extract(height, '^ *([0-9]+(\.[0-9]+)?)m? *$', 1) AS DOUBLE) AS height,
+       TRY_CAST(regexp_extract(spread, '^ *([0-9]+(\.[0-9]+)?)m? *$', 1) AS DOUBLE) AS spread,
+       TRY_CAST(regexp_extract(trunk, '^ *([0-9]+(\.[0-9]+)?)m? *$', 1) AS DOUBLE) AS trunk,
+       TRY_CAST(regexp_extract(actual_trunk, '^ *([0-9]+(\.[0-9]+)?)m? *$', 1) AS DOUBLE) AS actual_trunk,
+       condition,
+       CASE WHEN y BETWEEN -90 AND 90 AND x BETWEEN -180 AND 180 THEN y END AS lat,
+       CASE WHEN y BETWEEN -90 AND 90 AND x BETWEEN -180 AND 180 THEN x END AS "long"
+FROM places
+"""
+
 TREE_COUNT_SQL = """
 SELECT COUNT(*) AS row_count,
        ' *********** Total Tree Records: ' || CAST(COUNT(*) AS VARCHAR) || ' ********* ' AS line

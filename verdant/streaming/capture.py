@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.session import run_folder
-from verdant.sources.tables import read_table_stream
+from verdant.sources.streams import OrderedReplay
+from verdant.sources.tables import read_table
 from verdant.streaming.runner import run_available
 
 
@@ -29,12 +30,15 @@ def capture(spark: SparkSession, lines: DataFrame, table: str, checkpoint: str)
     return spark.read.parquet(table)
 
 
-def text_lines_capture_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Capture the table's lines, replayed in order as the incoming line stream.
+def text_lines_capture_job(spark: SparkSession, folder: str, step: int = 10_000_000) -> DataFrame:
+    """Capture the table's lines, replayed in the order of ``line_id`` as the incoming line stream.
 
     A line socket (:func:`verdant.sources.streams.socket_lines`) is the live
-    feed; here the table's ``value`` column is streamed in its place.
+    feed; here the table's ``value`` column is streamed in its place, ``step`` ids at a time.
     """
     root = run_folder(spark, "text_lines_capture")
-    feed = read_table_stream(spark, folder, "text_lines").select("value")
-    return capture(spark, feed, f"{root}/table", f"{root}/checkpoint")
+    replay = OrderedReplay(read_table(spark, folder, "text_lines"), f"{root}/feed", "line_id", step)
+    lines = stamped(replay.stream())
+    replay.play(lines.writeStream.format("parquet").outputMode("append")
+                .option("path", f"{root}/table").option("checkpointLocation", f"{root}/checkpoint"))
+    return spark.read.schema(lines.schema).parquet(f"{root}/table")

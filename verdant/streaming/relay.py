@@ -40,7 +40,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamArrowWriter, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceStreamArrowWriter, WriterCommitMessage
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import StreamingQueryException
 
@@ -48,7 +48,7 @@ from verdant.functions.utf8 import payload_bytes
 from verdant.session import run_folder
 from verdant.sources.streams import topic_messages
 from verdant.sources.tables import read_table_stream
-from verdant.streaming.runner import run_available
+from verdant.streaming.runner import batch_writer, run_available
 
 DEFAULT_TOPIC = "tree_updates"
 # Limits of one put_records call to a Kinesis data stream.
@@ -63,8 +63,8 @@ def constant_key(value: str = "0") -> Column:
 
 
 def spread_key() -> Column:
-    """A partition key from the payload's hash, spreading records over shards."""
-    return F.sha2(F.col("value"), 256)
+    """A partition key from the hash of the delivered bytes, spreading records over shards."""
+    return F.sha2(payload_bytes("value"), 256)
 
 
 # How the settings of a target name the partition key of its records.
@@ -102,22 +102,28 @@ CLIENT_OPTIONS = {"endpoint": "endpoint_url", "api_version": "api_version"}
 WRITER_OPTIONS = {"stream", "max_attempts"}
 
 
-def client_arguments(options: dict[str, str]) -> tuple[dict[str, str], dict[str, str]]:
-    """The session's and the client's arguments that ``options`` set."""
+def client_arguments(options: dict[str, str]) -> tuple[dict[str, str], dict[str, str], dict[str, Any]]:
+    """The session's and the client's arguments that ``options`` set, and the client's configuration.
+
+    Options with no meaning here, such as ``connect_timeout``, are the client's own.
+    """
+    own = {o: v for o, v in options.items() if o not in {*SESSION_OPTIONS, *CLIENT_OPTIONS, *WRITER_OPTIONS}}
     return ({name: options[o] for o, name in SESSION_OPTIONS.items() if o in options},
-            {name: options[o] for o, name in CLIENT_OPTIONS.items() if o in options})
+            {name: options[o] for o, name in CLIENT_OPTIONS.items() if o in options},
+            {o: int(v) if str(v).isdecimal() else {"true": True, "false": False}.get(str(v).lower(), v) for o, v in own.items()})
 
 
 def boto3_kinesis(options: dict[str, str]) -> Any:
     """A Kinesis client from boto3; without credentials in ``options``, by the default chain."""
     import boto3
-    session, client = client_arguments(options)
-    return boto3.session.Session(**session).client("kinesis", **client)
+    from botocore.config import Config
+    session, client, config = client_arguments(options)
+    return boto3.session.Session(**session).client("kinesis", config=Config(**config), **client)
 
 
 def kinesis_sink(client_factory: Callable[[dict[str, str]], Any] = boto3_kinesis,
                  name: str = "kinesis") -> type[DataSource]:
-    """A stream data source class writing ``(partition_key, data)`` rows to Kinesis.
+    """A data source class writing ``(partition_key, data)`` rows to Kinesis, from streams and batches.
 
     ``client_factory(options)`` runs on the executors and returns an object
     with boto3's ``put_records(StreamName=..., Records=[...])``. Register the
@@ -125,7 +131,7 @@ def kinesis_sink(client_factory: Callable[[dict[str, str]], Any] = boto3_kinesis
     and option ``stream``; ``max_attempts`` (default 5) bounds the retries.
     """
 
-    class KinesisWriter(DataSourceStreamArrowWriter):
+    class Sender:
         def __init__(self, options: dict[str, str]):
             self.options = dict(options)
             self.stream = self.options["stream"]
@@ -165,12 +171,18 @@ def kinesis_sink(client_factory: Callable[[dict[str, str]], Any] = boto3_kinesis
                 sent += len(batch)
             return SentRecords(sent)
 
-        def commit(self, messages, batchId) -> None:
+        def commit(self, messages, *batch_id) -> None:
             return None
 
-        def abort(self, messages, batchId) -> None:
+        def abort(self, messages, *batch_id) -> None:
             return None
 
+    class StreamSender(Sender, DataSourceStreamArrowWriter):
+        pass
+
+    class BatchSender(Sender, DataSourceArrowWriter):
+        pass
+
     class KinesisSink(DataSource):
         @classmethod
         def name(cls) -> str:
@@ -180,7 +192,10 @@ def kinesis_sink(client_factory: Callable[[dict[str, str]], Any] = boto3_kinesis
             return "partition_key string, data binary"
 
         def streamWriter(self, schema, overwrite):
-            return KinesisWriter(self.options)
+            return StreamSender(self.options)
+
+        def writer(self, schema, overwrite):
+            return BatchSender(self.options)
 
     return KinesisSink
 
@@ -220,32 +235,42 @@ def open_source(spark: SparkSession, source: dict) -> DataFrame:
     return reader.load(source["path"]) if "path" in source else reader.load()
 
 
+def _kinesis_format(spark: SparkSession, target: dict) -> tuple[str, dict[str, str]]:
+    """The registered format and the options for a Kinesis target."""
+    name = f"kinesis_{uuid.uuid4().hex[:8]}"
+    spark.dataSource.register(kinesis_sink(target.get("client_factory", boto3_kinesis), name))
+    return name, {"stream": target["stream"], **(target.get("options") or {})}
+
+
 def start_target(spark: SparkSession, rows: DataFrame, target: dict, checkpoint: str,
                  query_name: str | None = None, available_now: bool = False) -> StreamingQuery:
     """Start writing ``rows`` to a target endpoint, checkpointing at ``checkpoint``."""
-    fmt = target["format"]
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
+    fmt, options = target["format"], target.get("options") or {}
+    if fmt == "kinesis":
+        fmt, options = _kinesis_format(spark, target)
+    elif "path" in target:
+        options = {**options, "path": target["path"]}
+    writer = (rows.writeStream.format(fmt).options(**options).option("checkpointLocation", checkpoint)
+              .outputMode("append"))
     if query_name:
         writer = writer.queryName(query_name)
-    if fmt == "kinesis":
-        factory = target.get("client_factory", boto3_kinesis)
-        unknown = set(target.get("options") or {}) - {*SESSION_OPTIONS, *CLIENT_OPTIONS, *WRITER_OPTIONS}
-        if unknown and factory is boto3_kinesis:
-            raise ValueError(f"unknown options of target {target.get('name')!r}: {', '.join(sorted(unknown))}")
-        sink_name = f"kinesis_{uuid.uuid4().hex[:8]}"
-        spark.dataSource.register(kinesis_sink(factory, sink_name))
-        writer = writer.format(sink_name).option("stream", target["stream"])
-        for key, value in (target.get("options") or {}).items():
-            writer = writer.option(key, value)
-    else:
-        writer = writer.format(fmt).options(**(target.get("options") or {}))
-        if "path" in target:
-            writer = writer.option("path", target["path"])
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def write_to_target(spark: SparkSession, target: dict) -> Callable[[DataFrame, int], None]:
+    """A function that writes the rows of one micro-batch to a target endpoint.
+
+    It serves streams that feed more than one place. A folder gets each micro-batch
+    once, a Kinesis stream at least once.
+    """
+    if target["format"] != "kinesis":
+        return batch_writer(target["path"], target["format"])
+    fmt, options = _kinesis_format(spark, target)
+    return lambda rows, batch_id: rows.write.format(fmt).mode("append").options(**options).save()
+
+
 def route(spark: SparkSession, settings: dict, source_name: str, target_name: str,
           available_now: bool = False, partition_key: Column | None = None) -> StreamingQuery:
     """Connect the named source to the named target and start the relay.
@@ -310,6 +335,15 @@ def stream_route_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/target")
 
 
+def relay_spread_over_shards_job(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Relay the topic table of ``folder`` with a partition key for each payload."""
+    root = run_folder(spark, "relay_spread_over_shards")
+    settings = table_settings(folder, f"{root}/target", f"{root}/checkpoint", topic)
+    settings["targets"][0]["partition_key"] = "payload_hash"
+    route(spark, settings, "TreesConsumer", "TreesProducer", available_now=True).awaitTermination()
+    return spark.read.parquet(f"{root}/target")
+
+
 def relay_to_folder(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str,
                     topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Relay a topic into a Parquet folder exactly once per message."""

@@ -1,11 +1,10 @@
 """Running totals kept up to date while rows arrive as a stream.
 
 Each job is a streaming aggregation without a time window, run in update
-mode: after every micro-batch the changed groups are written to their own
-``batch_id=N`` folder (overwritten if the batch is replayed), and the
-current value of a group is its row from the latest batch. State lives in
-the checkpoint, so a restart continues the totals without counting any row
-twice. The aggregates are the batch jobs' own, so the final result equals
+mode: after every micro-batch the changed groups go to a table that keeps the
+newest row of each group (:class:`verdant.streaming.runner.KeyedTable`). State
+lives in the checkpoint, so a restart continues the totals without counting any
+row twice. The aggregates are the batch jobs' own, so the final result equals
 the batch result on the same rows.
 """
 
@@ -16,16 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from verdant.plans import sales, scores, trees
 from verdant.session import run_folder
 from verdant.sources.tables import read_table, read_table_stream
-from verdant.streaming.runner import batch_writer, latest_per_key, run_available
+from verdant.streaming.runner import KeyedTable, run_available
 
 
 def run_running_total(spark: SparkSession, totals: DataFrame, keys: list[str],
                       folder: str, checkpoint: str) -> DataFrame:
     """Run a streaming aggregate in update mode into ``folder``; return current values."""
-    run_available(totals.writeStream.outputMode("update")
-                  .foreachBatch(batch_writer(folder))
+    table = KeyedTable(spark, folder, keys)
+    run_available(totals.writeStream.outputMode("update").foreachBatch(table.write)
                   .option("checkpointLocation", checkpoint))
-    return latest_per_key(spark, folder, keys)
+    return table.current()
 
 
 def _run(spark: SparkSession, job: str, totals: DataFrame, keys: list[str]) -> DataFrame:
