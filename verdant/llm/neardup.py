@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.llm.graph import Matcher, bucket_links, connected, verified_groups
-from verdant.llm.tables import read_corpus, written
+from verdant.llm.tables import probably_in, read_corpus, written
 from verdant.llm.words import WordHashes, mixed, shingles
 
 BANDS, ROWS = 32, 6
@@ -147,16 +147,18 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     """
     known = written(document_signatures(documents, size), "signatures")
     filled = known.where("n_shingles > 0 and doc_id is not null")
-    classes = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
+    # written, so that Spark can split the join for a set that thousands of documents share
+    classes = written(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first")), "equal-sets")
     members = written(filled.select("doc_id", "set_a", "set_b").join(classes, ["set_a", "set_b"])
                       .select("doc_id", "first"), "set-members")
     firsts = members.where("doc_id = first").select("doc_id").distinct()
     buckets = (filled.select("doc_id", "bands").join(firsts, "doc_id")
                .select(F.col("doc_id").alias("id"), F.explode("bands").alias("key")))
     candidates = connected(written(bucket_links(buckets), "candidates"))
-    items = (documents.select(F.col("doc_id").cast("long").alias("id"), "text")
-             .join(candidates.withColumnRenamed("root", "cluster"), "id")
-             .join(filled.groupBy(F.col("doc_id").alias("id")).agg(F.max("n_shingles").alias("weight")), "id"))
+    weights = filled.groupBy(F.col("doc_id").alias("id")).agg(F.max("n_shingles").alias("weight"))
+    candidates = written(candidates.withColumnRenamed("root", "cluster").join(weights, "id"), "weighed-candidates")
+    texts = probably_in(documents.select(F.col("doc_id").cast("long").alias("id"), "text"), candidates, "id")
+    items = written(texts.join(candidates, "id"), "candidate-texts")
     groups = verified_groups(items, lambda: ShingleSets(size, percent), BLOCK)
     own = (members.join(groups, F.col("first") == F.col("id"), "left")
            .groupBy("doc_id").agg(F.min(F.coalesce("root", "first")).alias("component_id")))
