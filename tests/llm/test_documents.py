@@ -287,3 +287,20 @@ def test_chat_round_trip(spark):
                                   f"conv_id long, turn int, role string, parts array<{chat.PART}>")
     got = chat.format_chats(parts).first()
     assert got.formatted == "<|turn|>user<|text|>see<|image|><|end|>" and got.attachments[0].tokens == 10
+
+
+def test_groups_of_lines_equal_brute_force(spark):
+    # made-up lines: chains of copies with one more word changed each time, and lines alone
+    rng = np.random.default_rng(21)
+    made = _texts(40, 9)
+    for i in range(0, 40, 2):
+        for _ in range(int(rng.integers(1, 6))):
+            made.append(_edited(made[-1] if rng.random() < 0.5 else made[i], int(rng.integers(60)), "changed"))
+    made = [made[i] for i in rng.permutation(len(made))]
+    root = list(range(len(made)))
+    for a, b in itertools.combinations(range(len(made)), 2):
+        if lines.edit_distance(made[a], made[b], 999) <= 20 * max(len(made[a]), len(made[b])) // 100 and root[a] != root[b]:
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    kept = lines.without_repeated_lines(spark.createDataFrame([*enumerate(made)], COLUMNS)).collect()
+    assert {r.doc_id for r in kept} == set(root) and len(set(root)) == 40
