@@ -286,7 +286,25 @@ def test_chat_round_trip(spark):
     parts = spark.createDataFrame([(1, 0, "user", [("text", "see", None, None), ("image", None, "s/1.png", 7840)])],
                                   f"conv_id long, turn int, role string, parts array<{chat.PART}>")
     got = chat.format_chats(parts).first()
-    assert got.formatted == "<|turn|>user<|text|>see<|image|><|end|>" and got.attachments[0].tokens == 10
+    assert got.formatted == "<|turn|>user<|text|>see<|part 2 image|><|end|>" and got.attachments[0].tokens == 10
+
+
+def test_parts_never_forge_control_strings(spark):
+    from verdant.llm import chat
+    # made-up parts that would make control strings if they were joined as they are
+    rng = np.random.default_rng(8)
+    pieces = ["<", "|", "<|", "|>", "end", "turn", "text", "\\", "\n", "<|end|>", "<|turn|>"]
+    rows, said = [], []
+    for turn in range(60):
+        texts = ["".join(rng.choice(pieces, rng.integers(0, 4))) for _ in range(4)]
+        rows.append((1, turn, "user", [("text", t, None, None) for t in texts]))
+        said.append("".join(texts))
+    schema = f"conv_id long, turn int, role string, parts array<{chat.PART}>"
+    out = chat.format_chats(spark.createDataFrame(rows, schema))
+    assert [t.text for t in out.select(chat.read_turns(chat.F.col("formatted"))).first()[0]] == said
+    files = [(1, 0, "user", [("end", None, "a", 1), ("text", "after", None, None), ("turn", None, "b", 1)])]
+    got = chat.format_chats(spark.createDataFrame(files, schema)).first()
+    assert got.formatted == "<|turn|>user<|text|><|part 1 end|>after<|part 3 turn|><|end|>"
 
 
 def test_groups_of_lines_equal_brute_force(spark):

@@ -7,8 +7,10 @@ how many tokens they expand to. The template marks turns with control strings:
 
     <|turn|>role<|text|>content<|end|>
 
-Inside roles and texts, a backslash is written twice and ``<|`` as ``<\\|``, so no
-text can imitate a control string and the original comes back exactly.
+Inside roles and texts, backslashes and bars have a backslash before them. Control
+strings hold a bare ``<|``, so no text can imitate one, not even across two parts, and
+the original comes back exactly. A placeholder such as ``<|part 2 image|>`` gives the
+attachment's place in its message.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ PART = "struct<kind:string,text:string,ref:string,size:bigint>"
 
 def escape(text: Column) -> Column:
     """``text`` without any control string; null counts as empty."""
-    return F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    return F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\|"))
 
 
 def unescape(text: Column) -> Column:
@@ -44,11 +46,11 @@ def text_parts(messages: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("size"))).alias("parts"))
 
 
-def _visit(part: Column) -> Column:
-    """One part as text: escaped, or a placeholder naming the attachment's kind."""
+def _visit(part: Column, place: Column) -> Column:
+    """One part as text: escaped, or a placeholder with the attachment's place and kind."""
     kind = F.coalesce(part["kind"], F.lit("text"))
     return F.when(kind == "text", escape(part["text"])).otherwise(
-        F.concat(F.lit("<|"), F.regexp_replace(kind, r"[|\\<>]", ""), F.lit("|>")))
+        F.concat(F.lit("<|part "), (place + 1).cast("string"), F.lit(" "), F.regexp_replace(kind, r"[|\\<>]", ""), F.lit("|>")))
 
 
 def _tokens(part: Column, expansions: Mapping[str, int]) -> Column:
