@@ -17,6 +17,8 @@ CASES = [
     (deliveries.relay_delivery_audit_job, deliveries.RELAY_DELIVERY_AUDIT_SQL, None),
     (sales.vendor_monthly_sales_job, sales.VENDOR_MONTHLY_SALES_SQL, {"sales_value": 1e-3}),
     (trees.tree_survey_typed_job, trees.TREE_SURVEY_TYPED_SQL, None),
+    (sales.unusual_order_quantities_job, sales.UNUSUAL_ORDER_QUANTITIES_SQL, None),
+    (sales.sales_orders_typed_job, sales.SALES_ORDERS_TYPED_SQL, None),
     (words.line_lateness_job, words.LINE_LATENESS_SQL, None),
     (words.rising_words_job, words.RISING_WORDS_SQL, None),
     (scores.student_rankings_job, scores.STUDENT_RANKINGS_SQL, None),

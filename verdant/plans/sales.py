@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.functions.render import tuple_line
-from verdant.operators.grouping import id_versions, top_per_group
+from verdant.operators.grouping import id_versions, percentile_per_group, top_per_group
 from verdant.operators.joins import exact_join, unmatched
+from verdant.session import run_folder
 from verdant.sources.lines import with_text_folder
-from verdant.sources.tables import SALES_ORDERS, read_table
+from verdant.sources.tables import SALES_ORDERS, read_table, stored
 
 
 def order_vendor_lines(orders: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -146,6 +147,56 @@ def _vendors(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "product_vendors")
 
 
+def unusual_order_quantities(orders: DataFrame, spreads: int = 3) -> DataFrame:
+    """Order lines whose quantity is far outside what is usual for their product.
+
+    A quarter of a product's lines are at most ``usual_low``, three quarters at most
+    ``usual_high``. A line is unusual if it lies more than ``spreads`` times the difference
+    of the two outside them. Lines without a quantity do not count.
+    """
+    usual = None
+    for name, percent in (("usual_low", 25), ("usual_high", 75)):
+        bound = percentile_per_group(orders, "product", "quantity", percent).withColumnRenamed("quantity", name)
+        usual = bound if usual is None else usual.join(bound, "product")
+    low, high, quantity = (F.col(c).cast("long") for c in ("usual_low", "usual_high", "quantity"))
+    far = spreads * (high - low)
+    return (orders.where("quantity is not null").join(usual, "product").where((quantity > high + far) | (quantity < low - far))
+            .select("order_id", "customer", "product", "order_date", "quantity", "usual_low", "usual_high"))
+
+
+def sales_orders_typed(orders: DataFrame, vendors: DataFrame) -> DataFrame:
+    """The order export with real dates, lists of tags and product names as the vendor table has them.
+
+    Rows that are equal in all columns give one row. A product that the vendor table does
+    not have is replaced by the only one there that equals it without outer spaces and
+    regardless of case.
+    """
+    known = vendors.select("product").distinct()
+    plain = F.lower(F.trim("product"))
+    only = (known.groupBy(plain.alias("_plain")).agg(F.count(F.lit(1)).alias("_n"), F.min("product").alias("_only"))
+            .where("_n = 1").select("_plain", "_only"))
+    rows = (orders.distinct().join(known.withColumn("_known", F.lit(True)), "product", "left")
+            .withColumn("_plain", plain).join(only, "_plain", "left"))
+    day = F.when(F.col("order_date").rlike(r"\A[0-9]{4}(/[0-9]{2}/|-[0-9]{2}-)[0-9]{2}\z"),
+                 F.replace("order_date", F.lit("/"), F.lit("-")).try_cast("date"))
+    tags = F.filter(F.transform(F.split("tags", ":"), lambda tag: F.trim(tag)), lambda tag: tag != "")
+    return rows.select(
+        "order_id", "customer", F.when(F.col("_known"), F.col("product")).otherwise(F.coalesce("_only", "product")).alias("product"),
+        (F.col("_known").isNotNull() | F.col("_only").isNotNull()).alias("has_vendor"), day.alias("order_date"),
+        "quantity", "rate", tags.alias("tags"))
+
+
+def unusual_order_quantities_job(spark: SparkSession, folder: str) -> DataFrame:
+    """``unusual_order_quantities`` over the orders of ``folder``."""
+    return unusual_order_quantities(read_table(spark, folder, "sales_orders"))
+
+
+def sales_orders_typed_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the typed orders of ``folder`` as a table; returns the table."""
+    typed = sales_orders_typed(read_table(spark, folder, "sales_orders"), read_table(spark, folder, "product_vendors"))
+    return stored(typed, out or run_folder(spark, "sales_orders_typed"))
+
+
 def vendor_quantities_job(spark: SparkSession, folder: str) -> DataFrame:
     """``vendor_quantities`` over the order and vendor tables of ``folder``."""
     return vendor_quantities(_orders(spark, folder), _vendors(spark, folder))
@@ -315,3 +366,26 @@ WITH missing AS (
 SELECT m.product, n.vendor_product, m.order_lines
 FROM missing m JOIN names n ON lower(trim(m.product, ' ')) = lower(trim(n.vendor_product, ' '))
 """
+
+UNUSUAL_ORDER_QUANTITIES_SQL = """
+WITH usual AS (
+  SELECT product, quantile_disc(quantity, 0.25) AS usual_low, quantile_disc(quantity, 0.75) AS usual_high
+  FROM sales_orders WHERE quantity IS NOT NULL GROUP BY product)
+SELECT order_id, customer, product, order_date, quantity, usual_low, usual_high
+FROM sales_orders JOIN usual USING (product)
+WHERE quantity::BIGINT > usual_high + 3 * (usual_high::BIGINT - usual_low)
+   OR quantity::BIGINT < usual_low - 3 * (usual_high::BIGINT - usual_low)
+"""
+
+SALES_ORDERS_TYPED_SQL = """
+WITH known AS (SELECT DISTINCT product FROM product_vendors),
+single AS (SELECT lower(trim(product, ' ')) AS plain, MIN(product) AS name FROM known GROUP BY 1 HAVING COUNT(*) = 1)
+SELECT order_id, customer, CASE WHEN k.product IS NULL THEN COALESCE(o.name, s.product) ELSE s.product END AS product,
+       k.product IS NOT NULL OR o.name IS NOT NULL AS has_vendor,
+       CASE WHEN regexp_full_match(order_date, '[0-9]{4}(/[0-9]{2}/|-[0-9]{2}-)[0-9]{2}')
+            THEN TRY_CAST(replace(order_date, '/', '-') AS DATE) END AS order_date,
+       quantity, rate, list_filter(list_transform(string_split(tags, ':'), lambda t: trim(t, ' ')), lambda t: t <> '') AS tags
+FROM (SELECT DISTINCT * FROM sales_orders) s
+LEFT JOIN known k ON k.product = s.product
+LEFT JOIN single o ON o.plain = lower(trim(s.product, ' '))
+"""
