@@ -13,7 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from verdant.llm import attention, decontaminate, language, lines, neardup, packing, private, quality, rollup
+from verdant.llm import attention, decontaminate, edits, language, lines, neardup, packing, private, quality, rollup
 from verdant.llm.tables import read_corpus
 
 ODD = [(1, None), (2, ""), (3, " \n "), (4, "one"), (4, "one"), (None, "one two three"), (5, "#!? 12 --"), (6, "é ü\x1f x")]
@@ -97,8 +97,14 @@ def test_edit_distance():
     for _ in range(500):
         a, b = ("".join(rng.choice(list("abc"), rng.integers(0, 12))) for _ in range(2))
         for most in (1, 5, 12):
-            got = lines.edit_distance(a, b, most)
+            got = edits.edit_distance(a, b, most)
             assert got == plain(a, b) if plain(a, b) <= most else got > most
+    # made-up pairs of very different lengths, letters outside ASCII, and a pair for the one-by-one way
+    ones = ["".join(rng.choice(list("abé漢😀"), rng.integers(0, 200))) for _ in range(300)] + ["ab" * 3000]
+    others = [a[:50] + a[50 + i % 9:] + "x" * (i % 14) if i % 5 else a[::-1] for i, a in enumerate(ones[:-1])] + ["ab" * 2990]
+    for most in (0, 3, 20, 190):
+        want = [plain(a, b) <= most for a, b in zip(ones[:-1], others)] + [most >= 20]
+        assert edits.within(ones, others, [most] * len(ones)).tolist() == want
 
 
 def test_repeated_lines(spark):
@@ -122,7 +128,7 @@ def test_near_copies_of_lines_are_found(spark):
         for at in rng.choice(len(line), 1 + int(rng.integers(0, max(1, len(line) // 7))), replace=False):
             line[at] = str(rng.choice(words))
         texts.append(" ".join(line))
-    alike = {i for i in range(1, 600, 2) if 100 * lines.edit_distance(texts[i - 1], texts[i], 999)
+    alike = {i for i in range(1, 600, 2) if 100 * edits.edit_distance(texts[i - 1], texts[i], 999)
              <= 20 * max(len(texts[i - 1]), len(texts[i]))}
     kept = lines.without_repeated_lines(spark.createDataFrame([*enumerate(texts)], COLUMNS)).collect()
     found = {*range(600)} - {r.doc_id for r in kept}
@@ -317,7 +323,7 @@ def test_groups_of_lines_equal_brute_force(spark):
     made = [made[i] for i in rng.permutation(len(made))]
     root = list(range(len(made)))
     for a, b in itertools.combinations(range(len(made)), 2):
-        if lines.edit_distance(made[a], made[b], 999) <= 20 * max(len(made[a]), len(made[b])) // 100 and root[a] != root[b]:
+        if edits.edit_distance(made[a], made[b], 999) <= 20 * max(len(made[a]), len(made[b])) // 100 and root[a] != root[b]:
             low, high = sorted((root[a], root[b]))
             root = [low if r == high else r for r in root]
     kept = lines.without_repeated_lines(spark.createDataFrame([*enumerate(made)], COLUMNS)).collect()
