@@ -9,7 +9,7 @@ import pytest
 
 from compare import assert_matches_sql
 from verdant.operators.grouping import percentile_per_group
-from verdant.plans import deliveries, sales, scores, trees, words
+from verdant.plans import baskets, deliveries, neighbours, sales, scores, trees, words
 from verdant.sources.tables import TEXT_LINES, TREES, read_table
 
 CASES = [
@@ -22,6 +22,8 @@ CASES = [
     (words.line_lateness_job, words.LINE_LATENESS_SQL, None),
     (words.rising_words_job, words.RISING_WORDS_SQL, None),
     (scores.student_rankings_job, scores.STUDENT_RANKINGS_SQL, None),
+    (baskets.products_bought_together_job, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL, {"confidence": 1e-9, "lift": 1e-9}),
+    (neighbours.tree_neighbours_job, neighbours.TREE_NEIGHBOURS_SQL, {"distance_m": 1e-4}),
 ]
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import json
 import os
+import random
 
 import pandas as pd
 import pytest
@@ -17,7 +19,7 @@ from compare import assert_matches_sql, rows_of
 from verdant.plans import relay as relay_batch
 from verdant.plans import sales, scores, trees
 from verdant.sources.tables import CSV_FILES, RELAY_MESSAGES, SALES_ORDERS, read_table, read_table_stream
-from verdant.streaming import capture, latest, relay, running, tree_lines
+from verdant.streaming import capture, history, latest, relay, running, tree_lines
 from verdant.streaming.runner import KeyedTable, run_available
 
 
@@ -257,6 +259,35 @@ def test_latest_updates_match_sql(spark, sf001):
     assert assert_matches_sql(latest.latest_tree_updates_job(spark, sf001), latest.LATEST_TREE_UPDATES_SQL, sf001) > 0
 
 
+def test_history_matches_sql(spark, sf001):
+    assert assert_matches_sql(history.tree_update_history_job(spark, sf001), history.TREE_UPDATE_HISTORY_SQL, sf001) > 0
+
+
+def test_history_is_corrected_by_late_messages(spark, scratch):
+    # made-up updates of two trees over some hours: repeats, deletions, equal times, and one file for each few messages
+    start = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    values = [b"a", b"a", None, b"b", b"b", b"a", None, None, b"c", b"c", b"d", b"c"]
+    rows = [(k, v, "tree_updates", i % 2, i, start + dt.timedelta(minutes=25 * (i // 2)), 0)
+            for k in (b"1", b"2") for i, v in enumerate(values, 0 if k == b"1" else 100)]
+    want, last = set(), {}
+    for k, v, _, p, o, t, _ in sorted(rows, key=lambda r: (r[0], r[5], r[3], r[4])):
+        if k not in last or last[k][1] != v:
+            if k in last and last[k][1] is not None:
+                want.add((*last[k], t))
+            last[k] = (k, v, t, p, o)
+    want |= {(*s, None) for s in last.values() if s[1] is not None}
+    random.Random(3).shuffle(rows)
+    os.makedirs(f"{scratch}/in")
+    for n in range(6):
+        spark.createDataFrame(rows[4 * n:4 * n + 4], RELAY_MESSAGES).coalesce(1).write.parquet(f"{scratch}/in/relay_messages.parquet/n={n}")
+        # each run goes on where the one before stopped
+        stream = (spark.readStream.schema(RELAY_MESSAGES).option("recursiveFileLookup", True)
+                  .parquet(f"{scratch}/in/relay_messages.parquet"))
+        got = history.keep_history(spark, stream, f"{scratch}/history", f"{scratch}/checkpoint").collect()
+    utc = lambda t: t and t.astimezone(dt.timezone.utc)
+    assert {(bytes(r.key), bytes(r.value), utc(r.valid_from), r.partition, r.offset, utc(r.valid_to)) for r in got} == want
+
+
 def test_equal_delivered_bytes_share_a_key(spark, sf001):
     # 0xff and the replacement character are the same once invalid bytes are repaired
     rows = [(None, v, "tree_updates", 0, i, None, 0) for i, v in enumerate([b"a\xff", "a\ufffd".encode(), b"b", None])]
