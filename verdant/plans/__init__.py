@@ -8,6 +8,9 @@
   duplicate rows, report lines, and the whole score job.
 * :mod:`~verdant.plans.trees` -- the tree inventory and counts, trees per
   common name, re-surveyed trees.
+* :mod:`~verdant.plans.baskets` -- products ordered on the same day.
+* :mod:`~verdant.plans.adjusted` -- student scores corrected for their subjects.
+* :mod:`~verdant.plans.neighbours` -- the nearest other tree of every tree.
 * :mod:`~verdant.plans.landing` -- strict loads, quarantine, validation and
   fault counts of landed CSV files, and totals from their good lines.
 * :mod:`~verdant.plans.words` -- tokens, word counts, arrival windows and
