@@ -243,6 +243,14 @@ def test_base_scores_equal_word_frequencies(spark):
         assert abs(r.base_score - base) < 1e-6
 
 
+def test_the_model_learns_from_all_of_a_long_text(spark):
+    # Made up for the test: letters in the order of the alphabet, in one text of many windows.
+    alphabet = " ".join("abcdefghijklmnopqrstuvwxyz")
+    rows = [(1, " ".join([alphabet] * 8000)), (2, alphabet)]
+    got = {r.doc_id: r for r in attention.text_scores(spark.createDataFrame(rows, COLUMNS), attention.F.col("doc_id") == 1).collect()}
+    assert got[2].score > 0.5 * got[2].base_score
+
+
 def test_windows_predict_each_subword_once():
     for n in (1, 15, 16, 17, 100):
         ids = np.arange(n, dtype=np.uint16)

@@ -4,18 +4,20 @@ The model reads the words of a text, A-Z as a-z, as subwords. One attention head
 looks back over a window of subwords and predicts the class of the next one; the
 subword's share of its class comes from counts over the whole training corpus. The
 windows overlap: each has its first half as context only, so every subword is
-scored once. Training and scoring use numpy; Spark counts words and subwords and
-runs the scoring in parallel.
+scored once. The model learns from every window of the training texts: copies of it do
+so in parallel, and their changes are averaged. Training and scoring use numpy; Spark
+counts words and subwords and deals out the texts.
 
 Beside the model's score stands that of single-word frequencies as a baseline.
 """
 
 from __future__ import annotations
 
+import copy
 import os
 from array import array
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -30,10 +32,15 @@ VOCABULARY, END = 50_257, 50_256
 WINDOW, STEP, WIDTH = 32, 16, 16
 # Classes of the next subword: the most frequent ones alone, the others together.
 ALONE, SHARED = 48, 16
-# Training windows, about; and words whose counts every task holds. Rarer words'
+# Windows, about, that give the model its start; and words whose counts every task holds. Rarer words'
 # counts are joined.
 TRAINING_WINDOWS, FREQUENT = 40_000, 200_000
 
+# What training changes; windows in one step over the whole corpus, and subwords, about, that
+# one copy of the model learns from.
+WEIGHTS = ["embed", "place", "query", "key", "value", "out", "bias"]
+BATCH, SHARE, RATE = 128, 2_000_000, 0.005
+
 # Stands for the end of a text among the hashes of words.
 END_WORD = 1
 
@@ -143,6 +150,25 @@ def classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return group, np.log10(smooth / np.bincount(group, smooth)[group]).astype(np.float32)
 
 
+class Training:
+    """Adam steps that change ``model`` in place; ``WEIGHTS`` names what is learned."""
+
+    def __init__(self, model: AttentionModel):
+        self.model, self.turn = model, 0
+        self.mean = {n: np.zeros_like(getattr(model, n)) for n in WEIGHTS}
+        self.spread = {n: np.zeros_like(getattr(model, n)) for n in WEIGHTS}
+
+    def step(self, inputs: np.ndarray, targets: np.ndarray, rate: float) -> None:
+        self.turn += 1
+        gradients = _gradients(self.model, inputs, targets)
+        pace = rate / (1 - 0.9 ** self.turn)
+        for n in WEIGHTS:
+            slope, at = gradients[n], gradients["rows"] if n == "embed" else slice(None)
+            mean = self.mean[n][at] = 0.9 * self.mean[n][at] + 0.1 * slope
+            spread = self.spread[n][at] = 0.99 * self.spread[n][at] + 0.01 * slope ** 2
+            getattr(self.model, n)[at] -= pace * mean / (np.sqrt(spread / (1 - 0.99 ** self.turn)) + 1e-6)
+
+
 def fit(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray, epochs: int = 3, rate: float = 0.03,
         seed: int = 5) -> AttentionModel:
     """Train by Adam on windows of subwords; ``counts`` are the corpus's subword counts."""
@@ -157,20 +183,10 @@ def fit(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray, epochs: int
     model = AttentionModel(
         start(VOCABULARY, WIDTH), start(WINDOW, WIDTH), start(WIDTH, WIDTH), start(WIDTH, WIDTH), start(WIDTH, WIDTH),
         start(WIDTH, total) * 0.1, np.log(frequency / frequency.sum()).astype(np.float32), group, share)
-    names = ["place", "query", "key", "value", "out", "bias", "embed"]
-    mean = {n: np.zeros_like(getattr(model, n)) for n in names}
-    spread = {n: np.zeros_like(getattr(model, n)) for n in names}
-    turn, batches = 0, max(1, len(inputs) // 128)
+    training, batches = Training(model), max(1, len(inputs) // 128)
     for _ in range(epochs if len(inputs) else 0):
         for rows in np.array_split(rng.permutation(len(inputs)), batches):
-            turn += 1
-            gradients = _gradients(model, inputs[rows], targets[rows])
-            pace = rate * (1 - turn / (epochs * batches + 1)) / (1 - 0.9 ** turn)
-            for n in names:
-                slope, at = gradients[n], gradients["rows"] if n == "embed" else slice(None)
-                mean[n][at] = 0.9 * mean[n][at] + 0.1 * slope
-                spread[n][at] = 0.99 * spread[n][at] + 0.01 * slope ** 2
-                getattr(model, n)[at] -= pace * mean[n][at] / (np.sqrt(spread[n][at] / (1 - 0.99 ** turn)) + 1e-6)
+            training.step(inputs[rows], targets[rows], rate * (1 - (training.turn + 1) / (epochs * batches + 1)))
     return model
 
 
@@ -194,9 +210,12 @@ def _gradients(m: AttentionModel, inputs: np.ndarray, targets: np.ndarray) -> di
     def weights(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
 
-    rows, at = np.unique(inputs, return_inverse=True)
-    to_embed = np.zeros((len(rows), WIDTH), np.float32)
-    np.add.at(to_embed, at.ravel(), to_x.reshape(-1, WIDTH))
+    used = np.zeros(VOCABULARY, np.int32)
+    used[inputs] = 1
+    rows = np.flatnonzero(used)
+    used[rows] = np.arange(len(rows))
+    at = used[inputs].ravel()
+    to_embed = np.stack([np.bincount(at, part) for part in to_x.reshape(-1, WIDTH).T], axis=1).astype(np.float32)
     return {"place": to_x.sum(axis=0), "query": weights(late, to_q), "key": weights(x, to_k), "value": weights(x, to_v),
             "out": weights(hidden, p), "bias": p.sum(axis=0), "embed": to_embed, "rows": rows}
 
@@ -245,6 +264,63 @@ def training_windows(training: DataFrame, vocabulary: str, most: int) -> tuple[n
     return ids[:, :WINDOW], ids[:, WINDOW:]
 
 
+def _rows(model: AttentionModel) -> np.ndarray:
+    """All that training changes as one table of ``WIDTH`` columns."""
+    return np.concatenate([getattr(model, n).reshape(-1, WIDTH) for n in WEIGHTS])
+
+
+def trained(model: AttentionModel, training: DataFrame, vocabulary: str, shares: int) -> AttentionModel:
+    """``model`` after learning from every window of all training texts.
+
+    The texts are dealt by their hash into ``shares``. On each, a copy of the model goes
+    on learning, and what the copies changed is averaged, row by row, over those that
+    changed it. How the table is stored makes no difference.
+    """
+    start = training.sparkSession.sparkContext.broadcast(model)
+
+    def task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        subwords, before = WordPieces(vocabulary), _rows(start.value)
+        share, own, waiting = None, None, []
+
+        def learn(least: int) -> None:
+            inputs, targets = (np.concatenate(part) for part in zip(*waiting))
+            first = 0
+            while len(inputs) - first >= least:
+                own.step(inputs[first:first + BATCH], targets[first:first + BATCH], RATE)
+                first += BATCH
+            waiting[:] = [(inputs[first:], targets[first:])]
+
+        def changes() -> pd.DataFrame:
+            if waiting:
+                learn(1)
+            change = _rows(own.model) - before
+            rows = np.flatnonzero(change.any(axis=1))
+            return pd.DataFrame(change[rows], columns=names).assign(row=rows)
+
+        for frame in frames:
+            for part, text in zip(frame["share"].tolist(), frame["text"]):
+                if part != share:
+                    if own:
+                        yield changes()
+                    share, own, waiting = part, Training(copy.deepcopy(start.value)), []
+                waiting.append(windows(subwords.of(_words(text))))
+                if sum(len(inputs) for inputs, _ in waiting) >= BATCH:
+                    learn(BATCH)
+        if own:
+            yield changes()
+
+    names = [f"w{i}" for i in range(WIDTH)]
+    dealt = (training.select(F.xxhash64("doc_id", "text").alias("h"), "text")
+             .withColumn("share", F.pmod("h", F.lit(shares)).cast("int"))
+             .repartitionById(shares, "share").sortWithinPartitions("share", "h"))
+    found = (dealt.mapInPandas(task, ", ".join(f"{n} float" for n in names) + ", row int")
+             .groupBy("row").agg(*[F.avg(n).alias(n) for n in names]).toPandas())
+    table = _rows(model)
+    table[found["row"]] += found[names].to_numpy(np.float32)
+    ends = np.cumsum([getattr(model, n).size // WIDTH for n in WEIGHTS])
+    return replace(model, **{n: part.reshape(getattr(model, n).shape) for n, part in zip(WEIGHTS, np.split(table, ends[:-1]))})
+
+
 def text_scores(documents: DataFrame, learn: Column, vocabulary: str | None = None) -> DataFrame:
     """Score every row of ``documents`` (doc_id, text), learning where ``learn`` holds.
 
@@ -264,6 +340,7 @@ def text_scores(documents: DataFrame, learn: Column, vocabulary: str | None = No
     found = counts.where("subword").toPandas()
     pieces[found["id"]] = found["n"]
     model = fit(*training_windows(training, vocabulary, TRAINING_WINDOWS), pieces)
+    model = trained(model, training, vocabulary, int(pieces.sum()) // SHARE + 1)
     below = float(np.log10(total + 0.1 * (distinct + 1)))
     shared = documents.sparkSession.sparkContext.broadcast(
         (model, frequent["id"].to_numpy(), np.log10(frequent["n"].to_numpy() + 0.1) - below))
