@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_matches_sql
 from verdant.operators.grouping import percentile_per_group
@@ -86,3 +87,10 @@ def test_sizes_and_positions_follow_their_grammar(spark):
     assert [(of[str(i)].height, of[str(i)].actual_trunk) for i in range(len(sizes))] == [(n, n) for n in sizes.values()]
     for i, (lat, long, known) in enumerate(places):
         assert (of[str(100 + i)].lat, of[str(100 + i)].long) == ((float(lat), float(long)) if known else (None, None))
+
+
+def test_trees_are_copied_to_few_cubes(spark):
+    places = spark.range(2000).select(F.col("id").cast("string").alias("tree_id"), (F.rand(1) * 180 - 90).alias("lat"),
+                                      (F.rand(2) * 360 - 180).alias("long"))
+    for reach in neighbours.EDGES[:3]:
+        assert neighbours._reached(places, F.lit(reach), 4 * reach).count() < 5 * 2000

@@ -1,9 +1,9 @@
 """The nearest other tree of every surveyed tree.
 
-Positions are points in space, dealt into cubes. A tree whose nearest neighbour is closer
-than the edge of a cube finds it in its own cube or those around it. The search starts
-with small cubes; only trees that found nothing go on to larger ones, so a crowded street
-is never compared with itself as a whole.
+Positions are points in space, dealt into cubes. A tree is compared with those in the cubes
+that it reaches from where it stands. The search starts with a short reach; only trees that
+found nothing go on to a longer one and larger cubes, so a crowded street is never compared
+with itself as a whole. Trees at one position need no search.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from verdant.sources.tables import read_table, stored
 
 # Metres: the Earth's radius, and how much farther away a tree may be and still count as nearest.
 RADIUS, SAME = 6_371_000.0, 0.001
-# Edges of the cubes; the last one holds the whole Earth.
+# How far each step searches, in cubes four times as wide; the last one covers the whole Earth.
 EDGES = [2.0 * 8 ** n for n in range(9)]
 PLACE = ["tree_id", "lat", "long"]
 
@@ -31,20 +31,34 @@ def distance(lat: str, long: str, other_lat: str, other_long: str) -> Column:
     return 2 * RADIUS * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
 
 
-def _cube(edge: float) -> list[Column]:
+def _point() -> list[Column]:
+    """Metres from the Earth's centre along its three axes."""
     lat, long = F.radians("lat"), F.radians("long")
-    point = [F.cos(lat) * F.cos(long), F.cos(lat) * F.sin(long), F.sin(lat)]
-    return [F.floor(p * RADIUS / edge) for p in point]
+    return [p * RADIUS for p in (F.cos(lat) * F.cos(long), F.cos(lat) * F.sin(long), F.sin(lat))]
 
 
-def _pairs(places: DataFrame, others: DataFrame, edge: float) -> DataFrame:
-    """``places`` with each tree of another id that is surely among those within ``edge``."""
-    for name, own in zip("xyz", _cube(edge)):
-        places = places.withColumn(name, F.explode(F.array(own - 1, own, own + 1)))
-    others = others.select(*[own.alias(name) for name, own in zip("xyz", _cube(edge))], F.col("tree_id").alias("other_id"),
-                           F.col("lat").alias("other_lat"), F.col("long").alias("other_long"))
-    return (places.join(others, ["x", "y", "z"]).where("tree_id != other_id")
-            .withColumn("metres", distance("lat", "long", "other_lat", "other_long")).where(F.col("metres") <= edge))
+def _reached(places: DataFrame, reach: Column, edge: float) -> DataFrame:
+    """A copy of each row for every cube within ``reach``: mostly one to four, as cubes are wider."""
+    for name, own in zip("xyz", _point()):
+        cubes = F.sequence(F.floor((own - reach - SAME) / edge), F.floor((own + reach + SAME) / edge))
+        places = places.withColumn(name, F.explode(cubes))
+    return places
+
+
+def _pairs(places: DataFrame, positions: DataFrame, reach: Column, edge: float) -> DataFrame:
+    """``places`` with every position within ``reach`` metres and its two smallest ids."""
+    others = positions.select(*[F.floor(own / edge).alias(name) for name, own in zip("xyz", _point())], "first", "second",
+                              F.col("lat").alias("other_lat"), F.col("long").alias("other_long"))
+    return (_reached(places, reach, edge).join(others, ["x", "y", "z"])
+            .withColumn("metres", distance("lat", "long", "other_lat", "other_long")).where(F.col("metres") <= reach))
+
+
+def _two_ids(places: DataFrame) -> DataFrame:
+    """The two smallest ids at each position, all that any tree can need; ``second`` is null if there is one."""
+    order = Window.partitionBy("lat", "long").orderBy("tree_id")
+    return (places.withColumn("n", F.row_number().over(order)).where("n <= 2").groupBy("lat", "long")
+            .agg(F.min("tree_id").alias("first"), F.max("tree_id").alias("last"))
+            .select("lat", "long", "first", F.expr("nullif(last, first)").alias("second")))
 
 
 def tree_neighbours(trees: DataFrame, folder: str) -> DataFrame:
@@ -56,18 +70,25 @@ def tree_neighbours(trees: DataFrame, folder: str) -> DataFrame:
     """
     places = stored(tree_survey_typed(trees).where("lat is not null and tree_id is not null").select(*PLACE).distinct(),
                     f"{folder}/places")
-    # at one position, the two smallest ids are all that any tree can need
-    order = Window.partitionBy("lat", "long").orderBy("tree_id")
-    others = stored(places.withColumn("n", F.row_number().over(order)).where("n <= 2").drop("n"), f"{folder}/others")
-    rest, found = places, []
+    positions = stored(_two_ids(places), f"{folder}/positions")
+    # trees that share a position have each other; only ids within a millimetre are left to compare
+    shared = positions.where("second is not null").select("lat", "long")
+    ids = (_pairs(shared, positions, F.lit(SAME), 4 * EDGES[0])
+           .select("lat", "long", F.explode(F.array("first", "second")).alias("tree_id")).where("tree_id is not null"))
+    other_id = F.when(F.col("tree_id") == F.col("first"), F.col("second")).otherwise(F.col("first"))
+    found = [places.join(_two_ids(ids.distinct()), ["lat", "long"])
+             .select(*PLACE, other_id.alias("nearest_tree_id"), F.lit(0.0).alias("distance_m"))]
+    rest = positions.where("second is null").select(F.col("first").alias("tree_id"), "lat", "long")
     for edge in EDGES:
-        nearest = _pairs(rest, others, edge).groupBy(*PLACE).agg(F.min("metres").alias("distance_m"))
+        pairs = _pairs(rest, positions, F.lit(edge), 4 * edge).where(other_id.isNotNull())
+        nearest = (pairs.select(*PLACE, "metres").union(rest.select(*PLACE, F.lit(None).cast("double")))
+                   .groupBy(*PLACE).agg(F.min("metres").alias("distance_m")))
         # a tree just beyond the edge could be as near to the millimetre
-        nearest = nearest.where(F.col("distance_m") <= edge - SAME)
-        searched = stored(rest.join(nearest, PLACE, "left"), f"{folder}/edge={int(edge)}")
+        searched = stored(nearest.withColumn("distance_m", F.when(F.col("distance_m") <= edge - SAME, F.col("distance_m"))),
+                          f"{folder}/edge={int(edge)}")
         near = searched.where("distance_m is not null")
-        found.append(_pairs(near, others, edge).where(F.col("metres") <= F.col("distance_m") + SAME)
-                     .groupBy(*PLACE).agg(F.min("other_id").alias("nearest_tree_id"), F.min("distance_m").alias("distance_m")))
+        found.append(_pairs(near, positions, F.col("distance_m") + SAME, 4 * edge).where(other_id.isNotNull())
+                     .groupBy(*PLACE).agg(F.min(other_id).alias("nearest_tree_id"), F.min("distance_m").alias("distance_m")))
         rest = searched.where("distance_m is null").select(*PLACE)
         if rest.isEmpty():
             break
