@@ -135,6 +135,19 @@ def test_near_copies_of_lines_are_found(spark):
     assert len(alike) > 250 and found <= alike and len(found) >= 0.97 * len(alike)
 
 
+def test_all_lines_of_a_block_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(lines, "SHARE", 7)
+    rng = np.random.default_rng(5)
+    # made-up hashes in one block: some differ in few bits, wherever these stand
+    bits = [int(sum(1 << int(b) for b in rng.choice(63, rng.integers(10, 30), replace=False))) for _ in range(60)]
+    rows = spark.createDataFrame([(i, b, 0, [1]) for i, b in enumerate(bits)], "line long, sim long, more long, blocks array<int>")
+    blocks = lines._blocks(rows)
+    roots = spark.createDataFrame([(3, 3), (5, 3)], "id long, root long")
+    found = {tuple(r) for r in lines._neighbours(blocks).union(lines._others(blocks, roots)).collect()}
+    few = {(a, b) for a, b in itertools.product(range(60), repeat=2) if a > b and (bits[a] ^ bits[b]).bit_count() <= lines.DIFFERENT}
+    assert len(few) > 20 * lines.NEIGHBOURS and few - {(5, 3)} == found - {(5, 3)}
+
+
 def test_benchmark_overlap_equals_brute_force(spark):
     texts = _texts(8, 9)
     cut = [t.split() for t in texts]
