@@ -135,6 +135,17 @@ def test_near_copies_of_lines_are_found(spark):
     assert len(alike) > 250 and found <= alike and len(found) >= 0.97 * len(alike)
 
 
+def test_unrelated_lines_of_frequent_words_share_few_blocks(spark):
+    rng = np.random.default_rng(8)
+    words = ["".join(rng.choice(list("abcdefghijklmnop"), 6)) for _ in range(60)]
+    made = [(i, i, " ".join(rng.choice(words, 20))) for i in range(2000)]
+    found = lines._lines(spark.createDataFrame(made, "key long, doc_id long, text string"))
+    sizes = found.selectExpr("posexplode(blocks)").groupBy("pos", "col").count().collect()
+    assert sum(r["count"] for r in sizes) == 2000 * lines.BLOCKS
+    # less than one in a hundred of all pairs
+    assert sum(r["count"] * (r["count"] - 1) for r in sizes) < 2000 * 1999 * lines.BLOCKS / 100
+
+
 def test_all_lines_of_a_block_are_compared(spark, monkeypatch):
     monkeypatch.setattr(lines, "SHARE", 7)
     rng = np.random.default_rng(5)
