@@ -107,6 +107,15 @@ def test_edit_distance():
         assert edits.within(ones, others, [most] * len(ones)).tolist() == want
 
 
+def test_least_edit_distances():
+    rng = np.random.default_rng(12)
+    ones, others = (["".join(rng.choice(list("abcdé"), rng.integers(1, 40))) for _ in range(300)] for _ in range(2))
+    others[:150] = [a[:5] + b[:2] + a[7:] for a, b in zip(ones, others[:150])]
+    exact = [edits.edit_distance(a, b, 99) for a, b in zip(ones, others)]
+    least = edits.least_distances(ones, others).tolist()
+    assert all(a <= b for a, b in zip(least, exact)) and sum(least) > sum(exact) / 3
+
+
 def test_repeated_lines(spark):
     a, b, c = _texts(3, 5)
     near = a.replace(a.split()[3], a.split()[3][:-1] + "z", 1)
